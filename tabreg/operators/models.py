@@ -85,7 +85,10 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 64
     min_instances_per_node: int = 1
-    max_memory_mb: int = 1024
+    # Histogram memory per task, allocated up front by every concurrent task.  A
+    # node needs features x bins x 3 doubles (about 6 KB here), so 64 MB still
+    # covers some ten thousand nodes per pass while several tasks share a heap.
+    max_memory_mb: int = 64
     partitions: int | None = None
 
 

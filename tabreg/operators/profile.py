@@ -24,7 +24,8 @@ from tabreg.functions.quantiles import (
 )
 
 
-def _missing(df: DataFrame, c: str) -> Column:
+def missing_value(df: DataFrame, c: str) -> Column:
+    """Missing value test of a column: NULL, or NaN for floating-point columns."""
     col = F.col(f"`{c}`")
     if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
         return col.isNull() | F.isnan(col)
@@ -44,7 +45,7 @@ def stacked_text(df: DataFrame, columns: list[str]) -> DataFrame:
 def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per column: rows, missing values and their share.  Empty text is not missing."""
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(_missing(df, c)).alias(f"_m{i}") for i, c in enumerate(columns)]
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(missing_value(df, c)).alias(f"_m{i}") for i, c in enumerate(columns)]
     row = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_m{i}").alias("n_null")) for i, c in enumerate(columns)])
     return (
         df.agg(*aggs)
