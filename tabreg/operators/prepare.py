@@ -264,28 +264,33 @@ def fit_preparation(df: DataFrame, spec: FeatureSpec) -> PreparationModel:
     medians = exact_medians(df, cont, stats) if cont else {}
 
     # Value counts of the categorical features: modes and dictionaries.
-    counts = (
-        stacked_text(df, cat)
-        .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint()
-    )
-    mode_rows = counts.groupBy("column").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("best"),
-        F.count(F.lit(1)).alias("n_values"),
-    ).collect()
-    found = {r["column"]: (r["best"]["value"], r["n_values"]) for r in mode_rows}
-    modes = {c: found[c][0] if c in found else spec.unknown_category for c in cat}
-    sizes = {c: found[c][1] if c in found else 0 for c in cat}
-    values = counts.select("column", "value")
-    # A column without values fills every row with the default, which becomes its only class.
-    empty = [c for c in cat if sizes[c] == 0 and n_rows > 0]
-    if empty:
-        values = values.unionByName(spark.createDataFrame([(c, spec.unknown_category) for c in empty], "column string, value string"))
-        for c in empty:
-            sizes[c] = 1
-    dictionary = _number_values(values, sizes).checkpoint()
+    modes: dict[str, str] = {}
+    sizes: dict[str, int] = {}
+    if cat:
+        counts = (
+            stacked_text(df, cat)
+            .where(F.col("value").isNotNull())
+            .groupBy("column", "value")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .checkpoint()
+        )
+        mode_rows = counts.groupBy("column").agg(
+            F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("best"),
+            F.count(F.lit(1)).alias("n_values"),
+        ).collect()
+        found = {r["column"]: (r["best"]["value"], r["n_values"]) for r in mode_rows}
+        modes = {c: found[c][0] if c in found else spec.unknown_category for c in cat}
+        sizes = {c: found[c][1] if c in found else 0 for c in cat}
+        values = counts.select("column", "value")
+        # A column without values fills every row with the default, which becomes its only class.
+        empty = [c for c in cat if sizes[c] == 0 and n_rows > 0]
+        if empty:
+            values = values.unionByName(spark.createDataFrame([(c, spec.unknown_category) for c in empty], "column string, value string"))
+            for c in empty:
+                sizes[c] = 1
+        dictionary = _number_values(values, sizes).checkpoint()
+    else:
+        dictionary = spark.createDataFrame([], "column string, value string, code bigint, n_classes bigint")
 
     # Moments of the filled continuous values.
     means, stds, minima, maxima = {}, {}, {}, {}

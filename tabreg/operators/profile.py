@@ -306,16 +306,21 @@ def group_price_summary(df: DataFrame, group: str = "Neighborhood", target: str
     )
 
 
-def _normal_form(s: pd.Series) -> pd.Series:
-    def norm(v):
-        if v is None:
-            return None
-        return " ".join(unicodedata.normalize("NFC", v).split()).casefold()
+def normal_form_udf():
+    """Pandas UDF: NFC form, trimmed, inner white space collapsed to one space, case-folded.
 
-    return s.map(norm)
+    Built as a closure so the function travels to the Python workers by value.
+    """
+
+    def normal_forms(s: pd.Series) -> pd.Series:
+        def norm(v):
+            if v is None:
+                return None
+            return " ".join(unicodedata.normalize("NFC", v).split()).casefold()
 
+        return s.map(norm)
 
-normal_form = F.pandas_udf(_normal_form, T.StringType())
+    return F.pandas_udf(normal_forms, T.StringType())
 
 
 def category_variants(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -329,7 +334,7 @@ def category_variants(df: DataFrame, columns: list[str]) -> DataFrame:
         .where(F.col("value").isNotNull())
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("normal_form", normal_form("value"))
+        .withColumn("normal_form", normal_form_udf()("value"))
     )
     w = Window.partitionBy("column", "normal_form")
     return (

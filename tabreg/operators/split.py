@@ -31,7 +31,7 @@ def _prefix(h: Column) -> Column:
     return F.conv(F.substring(h, 1, HASH_BITS // 4), 16, 10).cast("long")
 
 
-def test_rows_wanted(n: int, test_size: float) -> int:
+def held_out_rows(n: int, test_size: float) -> int:
     """``ceil(test_size * n)`` computed exactly (0.2 * 15 is 3, not 4)."""
     return math.ceil(Fraction(str(test_size)) * n)
 
@@ -75,7 +75,7 @@ def train_test_split(df: DataFrame, key: str = "Id", test_size: float = 0.2, see
     The key must be unique and non-null (see ``validate_sales``).
     """
     n = df.count() if n is None else n
-    k = test_rows_wanted(n, test_size)
+    k = held_out_rows(n, test_size)
     cut = split_cut(df, key, k, seed)
     if cut is None:
         return df.withColumn("is_test", F.lit(False))

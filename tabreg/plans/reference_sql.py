@@ -1,0 +1,308 @@
+"""Reference SQL (DuckDB dialect) for the batch jobs whose result plain SQL can state.
+
+Each constant computes, over the tables registered as views under their own
+names (``sale_records``, ``new_listings``), what the job of the same name in
+:mod:`tabreg.plans.jobs` returns.  The tests run both and compare them.
+"""
+
+from __future__ import annotations
+
+# Columns of sale_records, in schema order.
+SALE_COLUMNS = (
+    "Id", "received_at", "MSSubClass", "MSZoning", "LotFrontage", "LotArea", "Street", "Neighborhood",
+    "BldgType", "HouseStyle", "OverallQual", "OverallCond", "YearBuilt", "YearRemodAdd", "RoofStyle",
+    "MasVnrArea", "TotalBsmtSF", "GrLivArea", "FullBath", "BedroomAbvGr", "GarageType", "GarageArea",
+    "CentralAir", "PoolQC", "Fence", "Remarks", "MoSold", "YrSold", "SaleType", "SaleCondition", "SalePrice",
+)
+# Text columns of sale_records, in schema order.
+SALE_TEXT_COLUMNS = (
+    "MSZoning", "Street", "Neighborhood", "BldgType", "HouseStyle", "RoofStyle", "GarageType", "PoolQC",
+    "Fence", "Remarks", "SaleType", "SaleCondition",
+)
+
+# Current sales: distinct rows, latest received version per Id, Ids with tied latest versions left out.
+CURRENT = """
+WITH distinct_rows AS (SELECT DISTINCT * FROM sale_records),
+latest AS (
+  SELECT d.* FROM distinct_rows d
+  JOIN (SELECT Id, max(received_at) AS r FROM distinct_rows GROUP BY Id) m
+    ON d.Id = m.Id AND d.received_at = m.r
+),
+tied AS (SELECT Id FROM latest GROUP BY Id HAVING count(*) > 1),
+current_sales AS (SELECT * FROM latest WHERE Id NOT IN (SELECT Id FROM tied)),
+priced AS (SELECT * FROM current_sales WHERE SalePrice IS NOT NULL)
+"""
+
+CURRENT_SALES = CURRENT + "SELECT * FROM current_sales"
+
+SALE_CONFLICTS = CURRENT + "SELECT * FROM latest WHERE Id IN (SELECT Id FROM tied)"
+
+REPEATED_ROWS = """
+WITH d AS (SELECT DISTINCT * FROM sale_records),
+v AS (SELECT Id, count(*) AS n FROM d GROUP BY Id)
+SELECT (SELECT count(*) FROM sale_records) AS n_rows,
+       (SELECT count(*) FROM d) AS n_distinct_rows,
+       (SELECT count(*) FROM sale_records) - (SELECT count(*) FROM d) AS n_repeated_rows,
+       (SELECT count(DISTINCT Id) FROM sale_records) AS n_ids,
+       (SELECT count(*) FROM v WHERE n >= 2) AS n_multi_version_ids
+"""
+
+KEY_CHECK = """
+WITH k AS (SELECT Id, count(*) AS n FROM sale_records GROUP BY Id)
+SELECT CAST(sum(n) AS BIGINT) AS n_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE Id IS NULL), 0) AS BIGINT) AS n_null_keys,
+       count(Id) AS n_distinct_keys,
+       count(*) FILTER (WHERE Id IS NOT NULL AND n > 1) AS n_repeated_keys,
+       coalesce(sum(n) FILTER (WHERE Id IS NULL), 0) = 0 AND count(*) FILTER (WHERE Id IS NOT NULL AND n > 1) = 0 AS passed
+FROM k
+"""
+
+SALE_CORRECTIONS_LOG = """
+WITH d AS (SELECT DISTINCT * FROM sale_records),
+g AS (
+  SELECT Id, count(*) AS n_versions, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+         count(DISTINCT coalesce(CAST(SalePrice AS VARCHAR), '<null>')) AS n_prices
+  FROM d GROUP BY Id HAVING count(*) >= 2
+),
+at_first AS (
+  SELECT d.Id, CASE WHEN count(*) = 1 THEN min(d.SalePrice) END AS p
+  FROM d JOIN g ON d.Id = g.Id AND d.received_at = g.first_received_at GROUP BY d.Id
+),
+at_last AS (
+  SELECT d.Id, CASE WHEN count(*) = 1 THEN min(d.SalePrice) END AS p
+  FROM d JOIN g ON d.Id = g.Id AND d.received_at = g.last_received_at GROUP BY d.Id
+)
+SELECT g.Id, g.n_versions, g.first_received_at, g.last_received_at,
+       f.p AS first_price, l.p AS last_price, g.n_prices >= 2 AS price_changed
+FROM g JOIN at_first f ON g.Id = f.Id JOIN at_last l ON g.Id = l.Id
+"""
+
+TARGET_QUARANTINE = CURRENT + """
+SELECT Id, 'missing_target' AS reason, received_at FROM current_sales WHERE SalePrice IS NULL
+"""
+
+VALIDATE_DATASET = """
+SELECT 'has_target' AS rule, CAST(1 AS BIGINT) AS observed, true AS passed
+UNION ALL SELECT 'min_rows', count(*), count(*) > 1000 FROM sale_records
+UNION ALL SELECT 'min_columns', 31, true
+"""
+
+VALIDATE_SALES = CURRENT + """
+SELECT 'has_target' AS rule, CAST(1 AS BIGINT) AS observed, true AS passed
+UNION ALL SELECT 'min_rows', count(*), count(*) > 1000 FROM current_sales
+UNION ALL SELECT 'min_columns', 31, true
+UNION ALL SELECT 'key_unique', count(*), count(*) = 0 FROM current_sales
+  WHERE Id IS NULL OR Id IN (SELECT Id FROM current_sales GROUP BY Id HAVING count(*) > 1)
+UNION ALL SELECT 'target_complete', count(*), count(*) = 0 FROM current_sales WHERE SalePrice IS NULL
+"""
+
+PREVIEW = CURRENT + "SELECT * FROM current_sales ORDER BY Id LIMIT 5"
+
+PROJECT_FEATURES = CURRENT + """
+SELECT Id, GrLivArea, TotalBsmtSF, Neighborhood, HouseStyle, SalePrice FROM current_sales
+"""
+
+PRICE_SUMMARY_BY_NEIGHBORHOOD = CURRENT + """
+SELECT Neighborhood, count(*) AS n_sales, count(SalePrice) AS n_priced,
+       CAST(min(SalePrice) AS DOUBLE) AS min_price, CAST(max(SalePrice) AS DOUBLE) AS max_price,
+       avg(SalePrice) AS mean_price, median(CAST(SalePrice AS DOUBLE)) AS median_price
+FROM current_sales GROUP BY Neighborhood
+"""
+
+NULL_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL) AS n_missing FROM sale_records"
+    for c in ("GrLivArea", "TotalBsmtSF", "Neighborhood", "HouseStyle")
+)
+
+NULL_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS n_rows, count(*) FILTER (WHERE \"{c}\" IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS null_share FROM sale_records"
+    for c in SALE_COLUMNS
+)
+
+CATEGORY_CARDINALITY = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(DISTINCT \"{c}\") AS n_distinct, count(*) FILTER (WHERE \"{c}\" IS NULL) AS n_null FROM sale_records"
+    for c in SALE_TEXT_COLUMNS
+)
+
+TARGET_SUMMARY = """
+SELECT CAST(min(SalePrice) AS DOUBLE) AS min_price, CAST(max(SalePrice) AS DOUBLE) AS max_price,
+       avg(SalePrice) AS mean_price, median(CAST(SalePrice AS DOUBLE)) AS median_price,
+       stddev_samp(SalePrice) AS std_price
+FROM sale_records
+"""
+
+DESCRIBE_FEATURES = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count("{c}") AS count,
+       round_even(avg("{c}") * 100, 0) / 100 AS mean, round_even(stddev_samp("{c}") * 100, 0) / 100 AS std,
+       round_even(min("{c}") * 100, 0) / 100 AS min,
+       round_even(quantile_cont(CAST("{c}" AS DOUBLE), 0.25) * 100, 0) / 100 AS p25,
+       round_even(quantile_cont(CAST("{c}" AS DOUBLE), 0.5) * 100, 0) / 100 AS p50,
+       round_even(quantile_cont(CAST("{c}" AS DOUBLE), 0.75) * 100, 0) / 100 AS p75,
+       round_even(max("{c}") * 100, 0) / 100 AS max
+FROM sale_records"""
+    for c in ("GrLivArea", "TotalBsmtSF")
+)
+
+
+def _histogram(column: str, value: str, source: str = "sale_records") -> str:
+    return f"""
+SELECT '{column}' AS "column", CAST(b.bin AS INTEGER) AS bin,
+       r.lo + b.bin * r.w AS lo_edge, r.lo + (b.bin + 1) * r.w AS hi_edge,
+       count(v.x) AS n
+FROM (
+  SELECT lo, hi, (hi - lo) / 30 AS w FROM (
+    SELECT CASE WHEN count(x) = 0 THEN 0.0 WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+           CASE WHEN count(x) = 0 THEN 1.0 WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+    FROM (SELECT CAST({value} AS DOUBLE) AS x FROM {source})
+  )
+) r
+CROSS JOIN range(0, 30) b(bin)
+LEFT JOIN (SELECT CAST({value} AS DOUBLE) AS x FROM {source} WHERE {value} IS NOT NULL) v
+  ON (v.x >= r.lo + b.bin * r.w OR b.bin = 0)
+ AND (v.x < r.lo + (b.bin + 1) * r.w OR b.bin = 29)
+GROUP BY b.bin, r.lo, r.w
+"""
+
+
+HISTOGRAM = "UNION ALL".join(_histogram(c, f'"{c}"') for c in ("GrLivArea", "TotalBsmtSF", "SalePrice"))
+
+LOG_HISTOGRAM = _histogram("SalePrice", 'ln(1 + "SalePrice")')
+
+TOP_VALUES = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  SELECT '{c}' AS "column", CAST(row_number() OVER (ORDER BY count(*) DESC, "{c}") AS INTEGER) AS rank,
+         "{c}" AS value, count(*) AS n
+  FROM sale_records WHERE "{c}" IS NOT NULL GROUP BY "{c}"
+) WHERE rank <= 5"""
+    for c in ("Neighborhood", "HouseStyle")
+)
+
+# Fitted preparation over the priced sales: medians, modes, moments of filled values, dictionaries.
+FITTED = CURRENT + """,
+medians AS (
+  SELECT median(CAST(GrLivArea AS DOUBLE)) AS m_liv, median(TotalBsmtSF) AS m_bsmt,
+         count(*) FILTER (WHERE GrLivArea IS NULL) AS z_liv, count(*) FILTER (WHERE TotalBsmtSF IS NULL) AS z_bsmt
+  FROM priced
+),
+modes AS (
+  SELECT (SELECT Neighborhood FROM priced WHERE Neighborhood IS NOT NULL GROUP BY Neighborhood
+          ORDER BY count(*) DESC, Neighborhood LIMIT 1) AS m_nb,
+         (SELECT HouseStyle FROM priced WHERE HouseStyle IS NOT NULL GROUP BY HouseStyle
+          ORDER BY count(*) DESC, HouseStyle LIMIT 1) AS m_hs
+),
+filled AS (
+  SELECT p.Id, coalesce(CAST(p.GrLivArea AS DOUBLE), m.m_liv) AS GrLivArea,
+         coalesce(p.TotalBsmtSF, m.m_bsmt) AS TotalBsmtSF,
+         coalesce(p.Neighborhood, o.m_nb, 'Unknown') AS Neighborhood,
+         coalesce(p.HouseStyle, o.m_hs, 'Unknown') AS HouseStyle, p.SalePrice
+  FROM priced p, medians m, modes o
+),
+moments AS (
+  SELECT avg(GrLivArea) AS mu_liv, stddev_pop(GrLivArea) AS sd_liv, min(GrLivArea) AS lo_liv, max(GrLivArea) AS hi_liv,
+         avg(TotalBsmtSF) AS mu_bsmt, stddev_pop(TotalBsmtSF) AS sd_bsmt, min(TotalBsmtSF) AS lo_bsmt, max(TotalBsmtSF) AS hi_bsmt
+  FROM filled
+),
+dictionary AS (
+  SELECT "column", value, row_number() OVER (PARTITION BY "column" ORDER BY value) - 1 AS code,
+         count(*) OVER (PARTITION BY "column") AS n_classes
+  FROM (SELECT DISTINCT 'Neighborhood' AS "column", Neighborhood AS value FROM filled
+        UNION ALL SELECT DISTINCT 'HouseStyle', HouseStyle FROM filled)
+),
+prepared AS (
+  SELECT f.Id,
+         CASE WHEN lo_liv = hi_liv THEN 0.0 ELSE (f.GrLivArea - mu_liv) / sd_liv END AS GrLivArea_scaled,
+         CASE WHEN lo_bsmt = hi_bsmt THEN 0.0 ELSE (f.TotalBsmtSF - mu_bsmt) / sd_bsmt END AS TotalBsmtSF_scaled,
+         dn.code AS Neighborhood_encoded, dh.code AS HouseStyle_encoded, f.SalePrice
+  FROM filled f CROSS JOIN moments
+  JOIN dictionary dn ON dn."column" = 'Neighborhood' AND dn.value = f.Neighborhood
+  JOIN dictionary dh ON dh."column" = 'HouseStyle' AND dh.value = f.HouseStyle
+)
+"""
+
+IMPUTE_MEDIAN = FITTED + "SELECT Id, GrLivArea, TotalBsmtSF FROM filled"
+
+IMPUTE_MODE = FITTED + "SELECT Id, Neighborhood, HouseStyle FROM filled"
+
+STANDARD_SCALE = FITTED + "SELECT Id, GrLivArea_scaled, TotalBsmtSF_scaled FROM prepared"
+
+CATEGORY_DICTIONARY = FITTED + "SELECT \"column\", value, code, n_classes FROM dictionary"
+
+LABEL_ENCODE = FITTED + "SELECT Id, Neighborhood_encoded, HouseStyle_encoded FROM prepared"
+
+PREPARE_FEATURES = FITTED + "SELECT * FROM prepared"
+
+FILL_VALUES = FITTED + """
+SELECT 'GrLivArea' AS "column", m_liv AS fill_number, CAST(NULL AS VARCHAR) AS fill_text, z_liv AS n_filled FROM medians
+UNION ALL SELECT 'TotalBsmtSF', m_bsmt, NULL, z_bsmt FROM medians
+UNION ALL SELECT 'Neighborhood', NULL, coalesce(m_nb, 'Unknown'), (SELECT count(*) FROM priced WHERE Neighborhood IS NULL) FROM modes
+UNION ALL SELECT 'HouseStyle', NULL, coalesce(m_hs, 'Unknown'), (SELECT count(*) FROM priced WHERE HouseStyle IS NULL) FROM modes
+"""
+
+SCALING_STATS = FITTED + """
+SELECT 'GrLivArea' AS "column", mu_liv AS mean, sd_liv AS std_pop, lo_liv AS min, hi_liv AS max FROM moments
+UNION ALL SELECT 'TotalBsmtSF', mu_bsmt, sd_bsmt, lo_bsmt, hi_bsmt FROM moments
+"""
+
+# The split: the ceil(0.2 n) smallest (md5('42:' || Id), Id) pairs are the test rows.
+SPLIT = CURRENT + """,
+ranked AS (
+  SELECT Id, row_number() OVER (ORDER BY md5(concat('42:', CAST(Id AS VARCHAR))), Id) AS r,
+         count(*) OVER () AS n
+  FROM priced
+)
+"""
+
+TRAIN_TEST_SPLIT = SPLIT + "SELECT Id, r <= ceil(n / 5) AS is_test FROM ranked"
+
+TABLE_SHAPE = CURRENT + """
+SELECT 'sale_records' AS table_name, count(*) AS n_rows, 31 AS n_cols FROM sale_records
+UNION ALL SELECT 'current_sales', count(*), 31 FROM current_sales
+UNION ALL SELECT 'priced_sales', count(*), 31 FROM priced
+UNION ALL SELECT 'features', count(*), 4 FROM priced
+UNION ALL SELECT 'train', count(*) - CAST(ceil(count(*) / 5) AS BIGINT), 4 FROM priced
+UNION ALL SELECT 'test', CAST(ceil(count(*) / 5) AS BIGINT), 4 FROM priced
+"""
+
+UNSEEN_CATEGORIES = FITTED + """
+SELECT l.listing_id, 'Neighborhood' AS "column", coalesce(l.Neighborhood, o.m_nb, 'Unknown') AS value
+FROM new_listings l, modes o
+WHERE coalesce(l.Neighborhood, o.m_nb, 'Unknown') NOT IN (SELECT value FROM dictionary WHERE "column" = 'Neighborhood')
+UNION ALL
+SELECT l.listing_id, 'HouseStyle', coalesce(l.HouseStyle, o.m_hs, 'Unknown')
+FROM new_listings l, modes o
+WHERE coalesce(l.HouseStyle, o.m_hs, 'Unknown') NOT IN (SELECT value FROM dictionary WHERE "column" = 'HouseStyle')
+"""
+
+PREPARE_NEW_LISTINGS = FITTED + """
+SELECT l.listing_id,
+       CASE WHEN lo_liv = hi_liv THEN 0.0 ELSE (coalesce(CAST(l.GrLivArea AS DOUBLE), m_liv) - mu_liv) / sd_liv END AS GrLivArea_scaled,
+       CASE WHEN lo_bsmt = hi_bsmt THEN 0.0 ELSE (coalesce(l.TotalBsmtSF, m_bsmt) - mu_bsmt) / sd_bsmt END AS TotalBsmtSF_scaled,
+       dn.code AS Neighborhood_encoded, dh.code AS HouseStyle_encoded
+FROM new_listings l CROSS JOIN medians CROSS JOIN modes CROSS JOIN moments
+JOIN dictionary dn ON dn."column" = 'Neighborhood' AND dn.value = coalesce(l.Neighborhood, m_nb, 'Unknown')
+JOIN dictionary dh ON dh."column" = 'HouseStyle' AND dh.value = coalesce(l.HouseStyle, m_hs, 'Unknown')
+"""
+
+CLASSIFY_COLUMNS = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS "column",
+       CASE WHEN column_name = 'Id' THEN 'key'
+            WHEN column_name = 'SalePrice' THEN 'target'
+            WHEN data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE')
+              OR data_type LIKE 'DECIMAL%' THEN 'continuous'
+            WHEN data_type = 'VARCHAR' THEN 'categorical'
+            ELSE 'other' END AS role
+FROM information_schema.columns WHERE table_name = 'sale_records'
+"""
+
+CATEGORY_VARIANTS = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  SELECT '{c}' AS "column", lower(regexp_replace(trim(nfc_normalize("{c}")), '\\s+', ' ', 'g')) AS normal_form,
+         "{c}" AS value, count(*) AS n
+  FROM sale_records WHERE "{c}" IS NOT NULL GROUP BY "{c}"
+) WHERE normal_form IN (
+  SELECT nf FROM (SELECT DISTINCT "{c}" AS v, lower(regexp_replace(trim(nfc_normalize("{c}")), '\\s+', ' ', 'g')) AS nf
+                  FROM sale_records WHERE "{c}" IS NOT NULL) GROUP BY nf HAVING count(*) >= 2)"""
+    for c in SALE_TEXT_COLUMNS
+    if c != "Remarks"
+)
