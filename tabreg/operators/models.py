@@ -85,13 +85,39 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 64
     min_instances_per_node: int = 1
-    # Histogram memory per task, allocated up front by every concurrent task.  A
-    # node needs features x bins x 3 doubles (about 6 KB here), so 64 MB still
-    # covers some ten thousand nodes per pass while several tasks share a heap.
-    max_memory_mb: int = 64
+    # Histogram memory per task, allocated up front by every concurrent task;
+    # None sizes it from the executor heap and cores (see histogram_budget_mb).
+    max_memory_mb: int | None = None
     partitions: int | None = None
 
 
+def _megabytes(text: str | None) -> int | None:
+    if not text:
+        return None
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text[-1] == "b":
+        text = text[:-1]
+    if text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def histogram_budget_mb(spark: SparkSession, floor: int = 32, ceiling: int = 512) -> int:
+    """Per-task histogram memory for tree fitting: a quarter of the heap share of one task.
+
+    Every concurrently running task allocates its full budget, so the heap of
+    an executor (the driver in local mode) is divided by its task slots.  A node
+    needs features x bins x 3 doubles, so even the floor holds thousands of
+    nodes per pass; a larger budget only means fewer passes over the data.
+    """
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory", None)) or 1024
+    slots = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    return max(floor, min(ceiling, heap // (4 * max(1, slots))))
+
+
 def fit_forest(train: DataFrame, features, target: str, key: str, params: ForestParams | None = None) -> RandomForestRegressionModel:
     """A regression forest on bootstrap samples, all features tried per split.
 
@@ -119,7 +145,7 @@ def fit_forest(train: DataFrame, features, target: str, key: str, params: Forest
         bootstrap=True,
         impurity="variance",
         seed=params.seed,
-        maxMemoryInMB=params.max_memory_mb,
+        maxMemoryInMB=params.max_memory_mb or histogram_budget_mb(spark),
         cacheNodeIds=True,
     )
     return forest.fit(data)

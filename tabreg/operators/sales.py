@@ -11,31 +11,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabreg.functions.numeric import is_finite
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+def _micros(records: DataFrame, time_col: str) -> Column:
+    """Microseconds since the epoch, strictly increasing with the time value.
 
-
-def _micros(time_col: str) -> Column:
-    """Microseconds since the epoch of a timestamp or timestamp_ntz column, without time-zone shifts."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, CAST(`{time_col}` AS TIMESTAMP_NTZ))")
+    A timestamp_ntz is turned into a number from its own date and clock fields,
+    never through the session time zone (where two local times can meet at a
+    daylight-saving change).  A zoned timestamp is already an instant.
+    """
+    t = F.col(f"`{time_col}`")
+    if isinstance(records.schema[time_col].dataType, T.TimestampType):
+        return F.unix_micros(t)
+    seconds = F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
 def latest_versions(records: DataFrame, key: str = "Id", time_col: str = "received_at") -> DataFrame:
     """Per key: the latest record and whether its latest time holds two different rows.
 
-    Two aggregates over the same group find the latest row twice: ``hi`` is the
-    greatest ``(time, row)`` and ``lo`` the row with the greatest time that is
-    smallest in the remaining columns.  They differ exactly when two or more
-    distinct rows share the latest time.  Exact repeats change neither, so
-    they collapse for free.  Output: ``key, hi (struct), conflict``.
+    Two aggregates over the same group look at the latest time: ``hi`` is the
+    greatest ``(time, row hash, row)`` and ``lo`` the smallest row hash at the
+    greatest time.  They differ exactly when two or more distinct rows share the
+    latest time (rows are told apart by a 96-bit hash of every column, so a
+    false tie needs a hash collision, about 1 in 2**96 per pair).  Exact repeats
+    change neither, so they collapse for free, and ``lo`` stays a few bytes
+    wide.  Output: ``key, hi (struct), conflict``.
     """
     payload = [c for c in records.columns if c not in (key, time_col)]
-    hi = F.max(F.struct(F.col(time_col).alias("_t"), *[F.col(c) for c in payload]))
-    lo = F.min(F.struct((-_micros(time_col)).alias("_t"), *[F.col(c) for c in payload]))
+    cols = [F.col(f"`{c}`") for c in payload]
+    h1, h2 = F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")
+    hi = F.max(F.struct(F.col(time_col).alias("_t"), h1, h2, *cols))
+    lo = F.min(F.struct((-_micros(records, time_col)).alias("_t"), h1, h2))
     state = records.groupBy(key).agg(hi.alias("hi"), lo.alias("lo"))
-    same = F.struct(*[F.col(f"hi.`{c}`") for c in payload]).eqNullSafe(F.struct(*[F.col(f"lo.`{c}`") for c in payload]))
+    same = (F.col("hi._h1") == F.col("lo._h1")) & (F.col("hi._h2") == F.col("lo._h2"))
     return state.select(key, "hi", (~same).alias("conflict"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,17 @@ class CurrentSales:
 
 
 def build_current_sales(records: DataFrame, out_dir: str, key: str = "Id", time_col: str = "received_at") -> CurrentSales:
-    """Write the current sales table and the conflicts table of a feed to ``out_dir``."""
-    state = write_table(latest_versions(records, key, time_col), table_path(out_dir, "_latest_state"))
-    current = write_table(current_rows(state, records.columns, key, time_col), table_path(out_dir, "current_sales"))
-    conflicts = write_table(conflicting_rows(records, state, key, time_col), table_path(out_dir, "sale_conflicts"))
+    """Write the current sales table and the conflicts table of a feed to ``out_dir``.
+
+    The per-key state is computed once and kept (memory, then local disk) for
+    both writes; a lost block is recomputed from the feed.
+    """
+    state = latest_versions(records, key, time_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        current = write_table(current_rows(state, records.columns, key, time_col), table_path(out_dir, "current_sales"))
+        conflicts = write_table(conflicting_rows(records, state, key, time_col), table_path(out_dir, "sale_conflicts"))
+    finally:
+        state.unpersist()
     return CurrentSales(current, conflicts)
 
 
