@@ -306,3 +306,69 @@ CATEGORY_VARIANTS = "\nUNION ALL\n".join(
     for c in SALE_TEXT_COLUMNS
     if c != "Remarks"
 )
+
+# ----- least squares ---------------------------------------------------------------
+MATRIX = ("GrLivArea_scaled", "TotalBsmtSF_scaled", "Neighborhood_encoded", "HouseStyle_encoded")
+
+
+def _least_squares(source: str, name: str = "coef") -> str:
+    """CTEs ending in ``<name>(intercept, b0..b3)``: least squares of SalePrice on MATRIX over ``source``.
+
+    Population co-moments of the features and the target, then Gauss-Jordan
+    elimination of the 4 x 4 system, one CTE per pivot.
+    """
+    k = len(MATRIX)
+    sel = [f"avg({x}) AS m{i}" for i, x in enumerate(MATRIX)] + ["avg(SalePrice) AS my"]
+    sel += [f"covar_pop({MATRIX[i]}, {MATRIX[j]}) AS a{i}_{j}" for i in range(k) for j in range(k)]
+    sel += [f"covar_pop({x}, SalePrice) AS c{i}" for i, x in enumerate(MATRIX)]
+    ctes = [f"{name}_s0 AS (SELECT {', '.join(sel)} FROM {source})"]
+    keep = [f"m{i}" for i in range(k)] + ["my"]
+    for p in range(k):
+        cols = list(keep)
+        for i in range(k):
+            for j in range(k):
+                if i == p:
+                    cols.append(f"a{p}_{j} / a{p}_{p} AS a{i}_{j}")
+                else:
+                    cols.append(f"a{i}_{j} - a{i}_{p} * (a{p}_{j} / a{p}_{p}) AS a{i}_{j}")
+            if i == p:
+                cols.append(f"c{p} / a{p}_{p} AS c{i}")
+            else:
+                cols.append(f"c{i} - a{i}_{p} * (c{p} / a{p}_{p}) AS c{i}")
+        ctes.append(f"{name}_s{p + 1} AS (SELECT {', '.join(cols)} FROM {name}_s{p})")
+    intercept = "my - (" + " + ".join(f"c{i} * m{i}" for i in range(k)) + ")"
+    ctes.append(f"{name} AS (SELECT {intercept} AS intercept, {', '.join(f'c{i} AS b{i}' for i in range(k))} FROM {name}_s{k})")
+    return ",\n".join(ctes)
+
+
+def _prediction(alias: str, coef: str = "coef") -> str:
+    return f"{coef}.intercept + " + " + ".join(f"{coef}.b{i} * {alias}.{x}" for i, x in enumerate(MATRIX))
+
+
+FIT_LINEAR = FITTED + ",\n" + _least_squares("prepared") + """
+SELECT 'intercept' AS term, intercept AS coefficient FROM coef
+""" + "".join(f"UNION ALL SELECT '{x}', b{i} FROM coef\n" for i, x in enumerate(MATRIX))
+
+LINEAR_PRICE_SLICE = FITTED + """,
+ranked AS (
+  SELECT Id, row_number() OVER (ORDER BY md5(concat('42:', CAST(Id AS VARCHAR))), Id) AS r, count(*) OVER () AS n
+  FROM priced
+),
+flagged AS (SELECT p.*, r.r <= ceil(r.n / 5) AS is_test FROM prepared p JOIN ranked r ON p.Id = r.Id),
+train AS (SELECT * FROM flagged WHERE NOT is_test),
+""" + _least_squares("train") + """,
+scored AS (
+  SELECT t.SalePrice AS y, greatest(""" + _prediction("t") + """, 0) AS p
+  FROM flagged t CROSS JOIN coef WHERE t.is_test
+)
+SELECT 'Linear Regression' AS model, count(*) AS n_test,
+       round_even(sqrt(avg(pow(ln(1 + greatest(y, 0)) - ln(1 + p), 2))) * 1000000, 0) / 1000000 AS rmsle
+FROM scored
+"""
+
+LINEAR_PRICE_LISTINGS = PREPARE_NEW_LISTINGS.replace(
+    "\nSELECT l.listing_id,", ",\n" + _least_squares("prepared") + ",\nlistings_prepared AS (\nSELECT l.listing_id,", 1
+) + """)
+SELECT lp.listing_id, greatest(""" + _prediction("lp") + """, 0) AS predicted_price
+FROM listings_prepared lp CROSS JOIN coef
+"""
