@@ -248,3 +248,35 @@ def test_current_sales_rules(spark):
     conflicts = sorted(r["SalePrice"] for r in sale_conflicts(df).collect())
     assert conflicts == [210, 220]
     assert sorted(current_sales(df.unionByName(df)).collect()) == sorted(current_sales(df).collect())
+
+
+def test_large_dictionary_paths_agree(spark, monkeypatch):
+    import tabreg.operators.prepare as prep
+
+    values = [f"v{(i * 7919) % 997:04d}" for i in range(3000)] + [None, "é", "E", " e"]
+    df = _c(spark, values).repartition(5)
+    spec = FeatureSpec(continuous=(), categorical=("c",))
+    small = fit_preparation(df, spec)
+    want = sorted(small.transform(df, ["Id"]).collect())
+    # Codes through a join instead of a map literal.
+    monkeypatch.setattr(prep, "INLINE_DICTIONARY_LIMIT", 0)
+    joined = fit_preparation(df, spec)
+    assert sorted(joined.transform(df, ["Id"]).collect()) == want
+    # Numbering by range partitions with per-partition offsets instead of one window per column.
+    monkeypatch.setattr(prep, "WINDOW_DICTIONARY_LIMIT", 0)
+    ranged = fit_preparation(df, spec)
+    assert sorted(ranged.dictionary.collect()) == sorted(small.dictionary.collect())
+    codes = sorted(r["code"] for r in ranged.dictionary.collect())
+    assert codes == list(range(len(codes)))
+
+
+def test_unseen_category_is_an_error_or_quarantined(spark):
+    fit_rows = _c(spark, ["a", "b", "b"])
+    new_rows = spark.createDataFrame([(10, "a"), (11, "z"), (12, None)], "Id long, c string")
+    model = fit_preparation(fit_rows, FeatureSpec(continuous=(), categorical=("c",)))
+    with pytest.raises(Exception, match="unseen category"):
+        model.transform(new_rows, ["Id"], on_unseen="error").collect()
+    prepared, unseen = model.transform(new_rows, ["Id"], on_unseen="quarantine")
+    assert sorted(r["Id"] for r in prepared.collect()) == [10, 12]
+    assert [r["Id"] for r in unseen.collect()] == [11]
+    assert [(r["Id"], r["value"]) for r in model.unseen_categories(new_rows, "Id").collect()] == [(11, "z")]
