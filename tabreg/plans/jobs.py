@@ -28,20 +28,27 @@ SPEC = SALES_SPEC
 FREE_TEXT = ("Remarks",)
 
 
-def _current(spark: SparkSession, data_dir: str, name: str) -> pl.CurrentSales:
-    return pl.build_current_sales(sale_records(spark, data_dir), new_work_dir(spark, name))
+def _current(spark: SparkSession, data_dir: str, name: str, conflicts: bool = False) -> pl.CurrentSales:
+    return pl.build_current_sales(sale_records(spark, data_dir), new_work_dir(spark, name), conflicts=conflicts)
+
+
+def _current_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current sales as a plan, for jobs that read them once (nothing is written)."""
+    return sl.current_sales(sale_records(spark, data_dir), SPEC.key)
+
+
+def _priced_in(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    cs = pl.build_current_sales(sale_records(spark, data_dir), out, conflicts=False)
+    return pl.split_priced(cs.current, out, SPEC, quarantine=False).priced
 
 
 def _priced(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    out = new_work_dir(spark, name)
-    cs = pl.build_current_sales(sale_records(spark, data_dir), out)
-    return pl.split_priced(cs.current, out, SPEC).priced
+    return _priced_in(spark, data_dir, new_work_dir(spark, name))
 
 
 def _prepared(spark: SparkSession, data_dir: str, name: str) -> tuple[pl.PreparedSplit, str]:
     out = new_work_dir(spark, name)
-    cs = pl.build_current_sales(sale_records(spark, data_dir), out)
-    priced = pl.split_priced(cs.current, out, SPEC).priced
+    priced = _priced_in(spark, data_dir, out)
     prepared, _ = pl.prepare_and_split(priced, out, SPEC)
     return prepared, out
 
@@ -55,12 +62,12 @@ def _run(spark: SparkSession, data_dir: str, name: str) -> pl.PriceRun:
 
 def current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per sale; writes the current table and the conflicts table."""
-    return _current(spark, data_dir, "current_sales").current
+    return _current(spark, data_dir, "current_sales", conflicts=True).current
 
 
 def sale_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tied latest versions that keep a sale out of the current table."""
-    return _current(spark, data_dir, "sale_conflicts").conflicts
+    return _current(spark, data_dir, "sale_conflicts", conflicts=True).conflicts
 
 
 def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +88,7 @@ def sale_corrections_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sales without a usable price; writes priced and quarantined tables."""
     out = new_work_dir(spark, "target_quarantine")
-    cs = pl.build_current_sales(sale_records(spark, data_dir), out)
+    cs = pl.build_current_sales(sale_records(spark, data_dir), out, conflicts=False)
     return pl.split_priced(cs.current, out, SPEC).quarantine
 
 
@@ -92,22 +99,22 @@ def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry rules of the modelling run over the current sales."""
-    return sc.validate_sales(_current(spark, data_dir, "validate_sales").current, SPEC)
+    return sc.validate_sales(_current_view(spark, data_dir), SPEC)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five current sales by key."""
-    return pr.preview(_current(spark, data_dir, "preview").current, SPEC.key, 5)
+    return pr.preview(_current_view(spark, data_dir), SPEC.key, 5)
 
 
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, chosen features and target of every current sale, unprocessed."""
-    return sc.project_features(_current(spark, data_dir, "project_features").current, SPEC)
+    return sc.project_features(_current_view(spark, data_dir), SPEC)
 
 
 def price_summary_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale counts and price statistics per neighbourhood of the current sales."""
-    return pr.group_price_summary(_current(spark, data_dir, "price_summary").current, "Neighborhood", SPEC.target)
+    return pr.group_price_summary(_current_view(spark, data_dir), "Neighborhood", SPEC.target)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,8 +270,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-column feature matrix of the priced sales; writes it and the fitted state."""
     out = new_work_dir(spark, "prepare_features")
-    cs = pl.build_current_sales(sale_records(spark, data_dir), out)
-    priced = pl.split_priced(cs.current, out, SPEC).priced
+    priced = _priced_in(spark, data_dir, out)
     prepared, model = pp.prepare_features(priced, SPEC)
     model.save(table_path(out, "preparation"))
     return write_table(prepared, table_path(out, "prepared_features"))
@@ -291,8 +297,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_features_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features prepared with state fitted on training rows only; unseen test categories are set aside."""
     out = new_work_dir(spark, "prepare_features_train_fit")
-    cs = pl.build_current_sales(sale_records(spark, data_dir), out)
-    priced = pl.split_priced(cs.current, out, SPEC).priced
+    priced = _priced_in(spark, data_dir, out)
     prepared, _ = pl.prepare_and_split(priced, out, SPEC, fit_on="train", on_unseen="quarantine")
     return prepared.table.select(SPEC.key, *SPEC.matrix, SPEC.target, "is_test")
 

@@ -30,35 +30,43 @@ from tabreg.spec import FOREST, LINEAR, SALES_SPEC, FeatureSpec
 @dataclass
 class CurrentSales:
     current: DataFrame
-    conflicts: DataFrame
+    conflicts: DataFrame | None
 
 
-def build_current_sales(records: DataFrame, out_dir: str, key: str = "Id", time_col: str = "received_at") -> CurrentSales:
-    """Write the current sales table and the conflicts table of a feed to ``out_dir``.
+def build_current_sales(
+    records: DataFrame, out_dir: str, key: str = "Id", time_col: str = "received_at", conflicts: bool = True
+) -> CurrentSales:
+    """Write the current sales table (and, if asked, the conflicts table) of a feed to ``out_dir``.
 
-    The per-key state is computed once and kept (memory, then local disk) for
-    both writes; a lost block is recomputed from the feed.
+    With both outputs the per-key state is computed once and kept (memory,
+    then local disk) for the two writes; a lost block is recomputed from the feed.
     """
-    state = latest_versions(records, key, time_col).persist(StorageLevel.MEMORY_AND_DISK)
+    state = latest_versions(records, key, time_col)
+    if not conflicts:
+        current = write_table(current_rows(state, records.columns, key, time_col), table_path(out_dir, "current_sales"))
+        return CurrentSales(current, None)
+    state = state.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = write_table(current_rows(state, records.columns, key, time_col), table_path(out_dir, "current_sales"))
-        conflicts = write_table(conflicting_rows(records, state, key, time_col), table_path(out_dir, "sale_conflicts"))
+        tied = write_table(conflicting_rows(records, state, key, time_col), table_path(out_dir, "sale_conflicts"))
     finally:
         state.unpersist()
-    return CurrentSales(current, conflicts)
+    return CurrentSales(current, tied)
 
 
 @dataclass
 class PricedSales:
     priced: DataFrame
-    quarantine: DataFrame
+    quarantine: DataFrame | None
 
 
-def split_priced(current: DataFrame, out_dir: str, spec: FeatureSpec = SALES_SPEC) -> PricedSales:
-    """Write the priced sales (usable target) and the quarantined ones."""
+def split_priced(current: DataFrame, out_dir: str, spec: FeatureSpec = SALES_SPEC, quarantine: bool = True) -> PricedSales:
+    """Write the priced sales (usable target) and, if asked, the quarantined ones."""
     priced = write_table(priced_sales(current, spec.target), table_path(out_dir, "priced_sales"))
-    quarantine = write_table(target_quarantine(current, spec.key, spec.target), table_path(out_dir, "target_quarantine"))
-    return PricedSales(priced, quarantine)
+    held = None
+    if quarantine:
+        held = write_table(target_quarantine(current, spec.key, spec.target), table_path(out_dir, "target_quarantine"))
+    return PricedSales(priced, held)
 
 
 @dataclass
