@@ -134,3 +134,23 @@ def residuals_by_group(predictions: DataFrame, group: str = "Neighborhood") -> D
 
 def forest_wins(board_rows) -> bool:
     return bool(board_rows) and board_rows[0]["model"] == FOREST
+
+
+def price_gap_by_group(
+    scored: DataFrame, listings: DataFrame, key: str = "listing_id", group: str = "Neighborhood", asking: str = "AskingPrice"
+) -> DataFrame:
+    """Per group value of the listings: model price against asking price.
+
+    ``scored`` holds ``(key, predicted_price)``; the group is taken as stored in
+    the listing.  Ratios need a positive asking price.
+    """
+    joined = scored.join(listings.select(key, group, asking), key)
+    gap = F.col("predicted_price") - F.col(asking).cast("double")
+    ratio = F.when(F.col(asking) > 0, F.col("predicted_price") / F.col(asking))
+    return joined.groupBy(group).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_listings"),
+        F.count(asking).cast("bigint").alias("n_with_asking"),
+        F.avg(gap).alias("mean_gap"),
+        F.avg(F.abs(gap)).alias("mean_abs_gap"),
+        F.avg(ratio).alias("mean_ratio"),
+    )

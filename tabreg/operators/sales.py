@@ -9,7 +9,7 @@ rows never moves all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,3 +159,41 @@ def target_quarantine(current: DataFrame, key: str = "Id", target: str = "SalePr
     """Current sales set aside because their target is missing or not finite."""
     reason = F.when(F.col(target).isNull(), F.lit("missing_target")).otherwise(F.lit("invalid_target"))
     return current.where(~usable_target(target)).select(key, reason.alias("reason"), time_col)
+
+
+def arrival_lag_profile(
+    records: DataFrame, time_col: str = "received_at", year_col: str = "YrSold", month_col: str = "MoSold"
+) -> DataFrame:
+    """How late records arrive: rows per whole-month lag between the sale month and the receipt month.
+
+    The profile sizes the lateness a streaming upsert must accept.  The grouped
+    count is small (one row per lag), so the shares are taken over it.
+    """
+    t = F.col(f"`{time_col}`")
+    lag = (F.year(t) * 12 + F.month(t)) - (F.col(year_col) * 12 + F.col(month_col))
+    counts = records.groupBy(lag.cast("bigint").alias("lag_months")).agg(F.count(F.lit(1)).alias("n_records"))
+    everything = Window.partitionBy()
+    return counts.select(
+        "lag_months",
+        F.col("n_records").cast("bigint"),
+        (F.col("n_records") / F.sum("n_records").over(everything)).alias("share"),
+    )
+
+
+def price_changes_by_group(log: DataFrame, current: DataFrame, key: str = "Id", group: str = "Neighborhood") -> DataFrame:
+    """Per group value of the current sales: sales sent in several versions and how their price moved.
+
+    ``log`` is :func:`sale_corrections_log`.  Changes compare the last price
+    with the first where both are known; relative changes need a positive first price.
+    """
+    joined = log.join(current.select(key, group), key)
+    both = F.col("first_price").isNotNull() & F.col("last_price").isNotNull()
+    change = F.when(both, (F.col("last_price") - F.col("first_price")).cast("double"))
+    relative = F.when(both & (F.col("first_price") > 0), change / F.col("first_price"))
+    return joined.groupBy(group).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_multi_version"),
+        F.count_if("price_changed").cast("bigint").alias("n_price_changed"),
+        F.count(change).cast("bigint").alias("n_both_priced"),
+        F.avg(change).alias("mean_change"),
+        F.avg(relative).alias("mean_relative_change"),
+    )

@@ -429,3 +429,26 @@ def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, quarantined = pl.score_listings(run, new_listings(spark, data_dir))
     write_table(quarantined, table_path(run.out_dir, "listing_quarantine"))
     return write_table(scored, table_path(run.out_dir, "scored_listings"))
+
+
+# ----- monitoring reports --------------------------------------------------------
+
+
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the feed per month of lag between sale and receipt."""
+    return sl.arrival_lag_profile(sale_records(spark, data_dir))
+
+
+def price_change_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood of the current sales: corrected sales and how their price moved."""
+    records = sale_records(spark, data_dir)
+    return sl.price_changes_by_group(sl.sale_corrections_log(records), _current_view(spark, data_dir), SPEC.key, "Neighborhood")
+
+
+def listing_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood of the listings: least-squares price against asking price."""
+    priced = _priced(spark, data_dir, "listing_price_gap")
+    preparation, fit, _ = pl.linear_on_all(priced, SPEC)
+    listings = new_listings(spark, data_dir)
+    scored, _ = pl.score_with(preparation, fit, LINEAR, listings)
+    return ev.price_gap_by_group(scored, listings, "listing_id", "Neighborhood", "AskingPrice")

@@ -57,26 +57,31 @@ SELECT CAST(sum(n) AS BIGINT) AS n_rows,
 FROM k
 """
 
-SALE_CORRECTIONS_LOG = """
-WITH d AS (SELECT DISTINCT * FROM sale_records),
-g AS (
+# Sales sent in several distinct versions, with first and last price (CTEs ending in ``log``).
+CORRECTIONS = """
+versions AS (SELECT DISTINCT * FROM sale_records),
+per_id AS (
   SELECT Id, count(*) AS n_versions, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
          count(DISTINCT coalesce(CAST(SalePrice AS VARCHAR), '<null>')) AS n_prices
-  FROM d GROUP BY Id HAVING count(*) >= 2
+  FROM versions GROUP BY Id HAVING count(*) >= 2
 ),
 at_first AS (
-  SELECT d.Id, CASE WHEN count(*) = 1 THEN min(d.SalePrice) END AS p
-  FROM d JOIN g ON d.Id = g.Id AND d.received_at = g.first_received_at GROUP BY d.Id
+  SELECT v.Id, CASE WHEN count(*) = 1 THEN min(v.SalePrice) END AS p
+  FROM versions v JOIN per_id g ON v.Id = g.Id AND v.received_at = g.first_received_at GROUP BY v.Id
 ),
 at_last AS (
-  SELECT d.Id, CASE WHEN count(*) = 1 THEN min(d.SalePrice) END AS p
-  FROM d JOIN g ON d.Id = g.Id AND d.received_at = g.last_received_at GROUP BY d.Id
+  SELECT v.Id, CASE WHEN count(*) = 1 THEN min(v.SalePrice) END AS p
+  FROM versions v JOIN per_id g ON v.Id = g.Id AND v.received_at = g.last_received_at GROUP BY v.Id
+),
+log AS (
+  SELECT g.Id, g.n_versions, g.first_received_at, g.last_received_at,
+         f.p AS first_price, l.p AS last_price, g.n_prices >= 2 AS price_changed
+  FROM per_id g JOIN at_first f ON g.Id = f.Id JOIN at_last l ON g.Id = l.Id
 )
-SELECT g.Id, g.n_versions, g.first_received_at, g.last_received_at,
-       f.p AS first_price, l.p AS last_price, g.n_prices >= 2 AS price_changed
-FROM g JOIN at_first f ON g.Id = f.Id JOIN at_last l ON g.Id = l.Id
 """
 
+SALE_CORRECTIONS_LOG = "WITH " + CORRECTIONS + "SELECT * FROM log"
+
 TARGET_QUARANTINE = CURRENT + """
 SELECT Id, 'missing_target' AS reason, received_at FROM current_sales WHERE SalePrice IS NULL
 """
@@ -274,16 +279,21 @@ FROM new_listings l, modes o
 WHERE coalesce(l.HouseStyle, o.m_hs, 'Unknown') NOT IN (SELECT value FROM dictionary WHERE "column" = 'HouseStyle')
 """
 
-PREPARE_NEW_LISTINGS = FITTED + """
-SELECT l.listing_id,
-       CASE WHEN lo_liv = hi_liv THEN 0.0 ELSE (coalesce(CAST(l.GrLivArea AS DOUBLE), m_liv) - mu_liv) / sd_liv END AS GrLivArea_scaled,
-       CASE WHEN lo_bsmt = hi_bsmt THEN 0.0 ELSE (coalesce(l.TotalBsmtSF, m_bsmt) - mu_bsmt) / sd_bsmt END AS TotalBsmtSF_scaled,
-       dn.code AS Neighborhood_encoded, dh.code AS HouseStyle_encoded
-FROM new_listings l CROSS JOIN medians CROSS JOIN modes CROSS JOIN moments
-JOIN dictionary dn ON dn."column" = 'Neighborhood' AND dn.value = coalesce(l.Neighborhood, m_nb, 'Unknown')
-JOIN dictionary dh ON dh."column" = 'HouseStyle' AND dh.value = coalesce(l.HouseStyle, m_hs, 'Unknown')
+# New listings prepared with the state fitted on priced sales; unseen categories drop out of the joins.
+LISTINGS_PREPARED = """
+listings_prepared AS (
+  SELECT l.listing_id,
+         CASE WHEN lo_liv = hi_liv THEN 0.0 ELSE (coalesce(CAST(l.GrLivArea AS DOUBLE), m_liv) - mu_liv) / sd_liv END AS GrLivArea_scaled,
+         CASE WHEN lo_bsmt = hi_bsmt THEN 0.0 ELSE (coalesce(l.TotalBsmtSF, m_bsmt) - mu_bsmt) / sd_bsmt END AS TotalBsmtSF_scaled,
+         dn.code AS Neighborhood_encoded, dh.code AS HouseStyle_encoded
+  FROM new_listings l CROSS JOIN medians CROSS JOIN modes CROSS JOIN moments
+  JOIN dictionary dn ON dn."column" = 'Neighborhood' AND dn.value = coalesce(l.Neighborhood, m_nb, 'Unknown')
+  JOIN dictionary dh ON dh."column" = 'HouseStyle' AND dh.value = coalesce(l.HouseStyle, m_hs, 'Unknown')
+)
 """
 
+PREPARE_NEW_LISTINGS = FITTED + "," + LISTINGS_PREPARED + "SELECT * FROM listings_prepared"
+
 CLASSIFY_COLUMNS = """
 SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS "column",
        CASE WHEN column_name = 'Id' THEN 'key'
@@ -366,9 +376,36 @@ SELECT 'Linear Regression' AS model, count(*) AS n_test,
 FROM scored
 """
 
-LINEAR_PRICE_LISTINGS = PREPARE_NEW_LISTINGS.replace(
-    "\nSELECT l.listing_id,", ",\n" + _least_squares("prepared") + ",\nlistings_prepared AS (\nSELECT l.listing_id,", 1
-) + """)
-SELECT lp.listing_id, greatest(""" + _prediction("lp") + """, 0) AS predicted_price
-FROM listings_prepared lp CROSS JOIN coef
+# Listings priced by the least-squares line fitted on all prepared priced sales (CTEs ending in ``listing_prices``).
+LISTING_PRICES = FITTED + "," + LISTINGS_PREPARED + ",\n" + _least_squares("prepared") + """,
+listing_prices AS (
+  SELECT lp.listing_id, greatest(""" + _prediction("lp") + """, 0) AS predicted_price
+  FROM listings_prepared lp CROSS JOIN coef
+)
+"""
+
+LINEAR_PRICE_LISTINGS = LISTING_PRICES + "SELECT listing_id, predicted_price FROM listing_prices"
+
+# ----- monitoring reports ----------------------------------------------------------
+ARRIVAL_LAG_PROFILE = """
+SELECT lag_months, count(*) AS n_records, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT (year(received_at) * 12 + month(received_at)) - (YrSold * 12 + MoSold) AS lag_months FROM sale_records)
+GROUP BY lag_months
+"""
+
+PRICE_CHANGE_BY_NEIGHBORHOOD = CURRENT + "," + CORRECTIONS + """
+SELECT c.Neighborhood, count(*) AS n_multi_version, count(*) FILTER (WHERE log.price_changed) AS n_price_changed,
+       count(*) FILTER (WHERE first_price IS NOT NULL AND last_price IS NOT NULL) AS n_both_priced,
+       avg(CAST(last_price - first_price AS DOUBLE)) AS mean_change,
+       avg(CASE WHEN first_price > 0 THEN CAST(last_price - first_price AS DOUBLE) / first_price END) AS mean_relative_change
+FROM log JOIN current_sales c ON log.Id = c.Id
+GROUP BY c.Neighborhood
+"""
+
+LISTING_PRICE_GAP = LISTING_PRICES + """
+SELECT l.Neighborhood, count(*) AS n_listings, count(l.AskingPrice) AS n_with_asking,
+       avg(p.predicted_price - l.AskingPrice) AS mean_gap, avg(abs(p.predicted_price - l.AskingPrice)) AS mean_abs_gap,
+       avg(CASE WHEN l.AskingPrice > 0 THEN p.predicted_price / l.AskingPrice END) AS mean_ratio
+FROM listing_prices p JOIN new_listings l ON p.listing_id = l.listing_id
+GROUP BY l.Neighborhood
 """
