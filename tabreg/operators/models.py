@@ -21,8 +21,6 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.spec import FOREST, LINEAR
-
 FEATURES_VECTOR = "_features"
 
 
@@ -176,7 +174,3 @@ def predict(model, df: DataFrame, features, output: str = "prediction") -> DataF
     if isinstance(model, LinearFit):
         return model.transform(df, output)
     return forest_predictions(model, df, features, output)
-
-
-def model_names() -> tuple[str, str]:
-    return LINEAR, FOREST

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -342,3 +343,30 @@ def prepare_features(df: DataFrame, spec: FeatureSpec, model: PreparationModel |
     model = model or fit_preparation(df, spec)
     prepared = model.transform(df, [spec.key, spec.target], on_unseen="error")
     return prepared.select(spec.key, *spec.matrix, spec.target), model
+
+
+class FeaturePreparation(Estimator):
+    """The preparation as a ``pyspark.ml`` estimator, for use in ML pipelines.
+
+    ``fit`` learns fills, scaling and dictionaries of ``spec``'s features;
+    the fitted model keeps every input column and adds the scaled and encoded ones.
+    """
+
+    def __init__(self, spec: FeatureSpec):
+        super().__init__()
+        self.spec = spec
+
+    def _fit(self, dataset: DataFrame) -> "PreparedFeatures":
+        return PreparedFeatures(fit_preparation(dataset, self.spec))
+
+
+class PreparedFeatures(Model):
+    """Fitted :class:`FeaturePreparation`; ``state`` is the :class:`PreparationModel`."""
+
+    def __init__(self, state: PreparationModel, on_unseen: str = "error"):
+        super().__init__()
+        self.state = state
+        self.on_unseen = on_unseen
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.state.transform(dataset, list(dataset.columns), on_unseen=self.on_unseen)

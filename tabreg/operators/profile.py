@@ -113,9 +113,6 @@ def target_summary(df: DataFrame, target: str = "SalePrice") -> DataFrame:
     )
 
 
-_DESCRIBE = "column string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"
-
-
 def _describe(df: DataFrame, columns: list[str], quartiles: dict[str, list] | None, places: int) -> DataFrame:
     aggs = []
     for i, c in enumerate(columns):

@@ -21,7 +21,7 @@ from tabreg.operators import profile as pr
 from tabreg.operators.models import ForestParams, LinearFit, fit_forest, fit_linear, predict
 from tabreg.operators.prepare import PreparationModel, fit_preparation
 from tabreg.operators.sales import conflicting_rows, current_rows, latest_versions, priced_sales, target_quarantine
-from tabreg.operators.schema import validate_sales
+from tabreg.operators.schema import choose_features, validate_sales
 from tabreg.operators.split import train_test_split
 from tabreg.session import new_work_dir, table_path, write_table
 from tabreg.spec import FOREST, LINEAR, SALES_SPEC, FeatureSpec
@@ -166,6 +166,8 @@ def run_price_model(
 ) -> PriceRun:
     """Current sales, validate, quarantine missing targets, prepare, split, fit both models, score, rank."""
     out_dir = out_dir or new_work_dir(spark, "price_model_run")
+    if not spec.continuous or not spec.categorical:
+        spec = choose_features(records, spec)
     cs = build_current_sales(records, out_dir, spec.key)
     validate_sales(cs.current, spec, strict=True)
     ps = split_priced(cs.current, out_dir, spec)

@@ -7,7 +7,6 @@ when the setting is unset, does the library pick a local folder itself.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -17,17 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a local one only in local mode."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if root:
         return root
+    named = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir() or named
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder on shared storage for "
             "intermediate tables and streaming progress"
         )
-    root = tempfile.mkdtemp(prefix="tabreg-checkpoints-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabreg-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
@@ -54,17 +56,3 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> Data
     out = df if partitions is None else df.repartition(partitions)
     out.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder below the checkpoint root and read it back."""
-    return write_table(df, new_work_dir(df.sparkSession, name))
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path`` if it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

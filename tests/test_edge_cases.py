@@ -280,3 +280,16 @@ def test_unseen_category_is_an_error_or_quarantined(spark):
     assert sorted(r["Id"] for r in prepared.collect()) == [10, 12]
     assert [r["Id"] for r in unseen.collect()] == [11]
     assert [(r["Id"], r["value"]) for r in model.unseen_categories(new_rows, "Id").collect()] == [(11, "z")]
+
+
+def test_preparation_works_as_a_pipeline_stage(spark):
+    from pyspark.ml import Pipeline
+
+    from tabreg.operators.prepare import FeaturePreparation
+
+    df = spark.createDataFrame([(1, 10.0, "a"), (2, None, "b"), (3, 30.0, None)], "Id long, x double, c string")
+    spec = FeatureSpec(continuous=("x",), categorical=("c",))
+    out = Pipeline(stages=[FeaturePreparation(spec)]).fit(df).transform(df)
+    assert out.columns == ["Id", "x", "c", "x_scaled", "c_encoded"]
+    rows = {r["Id"]: (r["x_scaled"], r["c_encoded"]) for r in out.collect()}
+    assert rows[2][0] == 0.0 and rows[3][1] == 0
