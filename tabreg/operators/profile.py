@@ -19,6 +19,7 @@ from tabreg.functions.numeric import round_half_even
 from tabreg.functions.quantiles import (
     APPROX_ACCURACY,
     column_stats,
+    grouped_medians,
     interpolated_quantiles,
     stacked_values,
 )
@@ -291,15 +292,22 @@ def approx_top_values(df: DataFrame, columns: list[str], k: int = 5, counters: i
 
 
 def group_price_summary(df: DataFrame, group: str = "Neighborhood", target: str = "SalePrice") -> DataFrame:
-    """Per group value (as stored): rows, priced rows, and min, max, mean and exact median price."""
+    """Per group value (as stored): rows, priced rows, and min, max, mean and exact median price.
+
+    Medians come from :func:`tabreg.functions.quantiles.grouped_medians`, which
+    never gathers a group's values in one task.
+    """
     t = F.col(target).cast("double")
-    return df.groupBy(group).agg(
+    stats = df.groupBy(group).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_sales"),
         F.count(t).cast("bigint").alias("n_priced"),
         F.min(t).alias("min_price"),
         F.max(t).alias("max_price"),
         F.avg(t).alias("mean_price"),
-        F.median(t).alias("median_price"),
+    )
+    medians = grouped_medians(df, group, target).withColumnRenamed("median", "median_price")
+    return stats.join(medians, stats[group].eqNullSafe(medians[group]), "left").select(
+        stats[group], "n_sales", "n_priced", "min_price", "max_price", "mean_price", "median_price"
     )
 
 

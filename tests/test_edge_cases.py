@@ -293,3 +293,21 @@ def test_preparation_works_as_a_pipeline_stage(spark):
     assert out.columns == ["Id", "x", "c", "x_scaled", "c_encoded"]
     rows = {r["Id"]: (r["x_scaled"], r["c_encoded"]) for r in out.collect()}
     assert rows[2][0] == 0.0 and rows[3][1] == 0
+
+
+def test_grouped_medians_both_paths(spark, monkeypatch):
+    import tabreg.functions.quantiles as qn
+
+    rng = np.random.default_rng(3)
+    rows = [("hot", float(v)) for v in rng.integers(0, 500, 3001)]
+    rows += [("small", 1.0), ("small", 4.0), ("one", 7.0), ("none", None), (None, 2.0), (None, 6.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(4)
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [x for k, x in rows if k == g and x is not None]
+        want[g] = float(np.median(vals)) if vals else None
+    got = {r["g"]: r["median"] for r in qn.grouped_medians(df, "g", "x").collect()}
+    assert got == {g: m for g, m in want.items() if m is not None}
+    monkeypatch.setattr(qn, "GROUP_WINDOW_LIMIT", 0)
+    ranged = {r["g"]: r["median"] for r in qn.grouped_medians(df, "g", "x").collect()}
+    assert ranged == got
