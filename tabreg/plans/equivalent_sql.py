@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs whose result plain SQL can state.
+"""Equivalent SQL (DuckDB dialect) for the batch jobs whose result plain SQL can state.
 
 Each constant computes, over the tables registered as views under their own
 names (``sale_records``, ``new_listings``), what the job of the same name in

@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with a DuckDB reference result."""
+"""Row-set comparison of a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 

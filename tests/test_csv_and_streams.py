@@ -18,6 +18,7 @@ def _write(folder, name, text):
 
 
 def test_inferred_types_tokens_and_quotes(spark, tmp_path):
+    # Made-up file covering missing-value tokens, quoting and a number-like text.
     folder = str(tmp_path / "files")
     _write(
         folder,
@@ -43,6 +44,7 @@ def _sale_line(i, price="150000", remarks="plain"):
 
 
 def test_declared_schema_rejects_and_blank_lines(spark, tmp_path):
+    # Made-up export lines, some deliberately broken.
     folder = str(tmp_path / "feed")
     lines = [
         HEADER,
