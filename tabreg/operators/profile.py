@@ -244,31 +244,30 @@ MISRA_GRIES_COUNTERS = 2000
 
 
 def _misra_gries(m: int):
+    """Per-partition summary: counts of (column, value), reduced to ``m`` counters per column.
+
+    After each Arrow batch is added, a column holding more than ``m`` counters
+    loses its (m+1)-th largest count from every counter, and counters at or
+    below zero go: the mergeable Misra-Gries step, vectorised with pandas.
+    """
+
     def summarize(batches):
-        counters: dict = {}
+        counters = None
         for pdf in batches:
-            vc = pdf.groupby(["column", "value"], sort=False).size()
-            for key, n in vc.items():
-                counters[key] = counters.get(key, 0) + int(n)
-            per_col: dict = {}
-            for (col, val), n in counters.items():
-                per_col.setdefault(col, []).append((n, val))
-            for col, items in per_col.items():
-                if len(items) > m:
-                    items.sort(reverse=True, key=lambda t: t[0])
-                    cut = items[m][0]
-                    for n, val in items:
-                        left = n - cut
-                        if left > 0:
-                            counters[(col, val)] = left
-                        else:
-                            counters.pop((col, val), None)
-        if counters:
+            counts = pdf.groupby(["column", "value"], sort=False).size()
+            counters = counts if counters is None else counters.add(counts, fill_value=0)
+            if (counters.groupby(level=0).size() > m).any():
+                order = counters.groupby(level=0).rank(method="first", ascending=False)
+                cut = counters[order == m + 1].droplevel(1)
+                per_row = cut.reindex(counters.index.get_level_values(0)).fillna(0).to_numpy()
+                counters = counters - per_row
+                counters = counters[counters > 0]
+        if counters is not None and len(counters):
             yield pd.DataFrame(
                 {
-                    "column": [k[0] for k in counters],
-                    "value": [k[1] for k in counters],
-                    "n": [v for v in counters.values()],
+                    "column": counters.index.get_level_values(0),
+                    "value": counters.index.get_level_values(1),
+                    "n": counters.to_numpy().astype("int64"),
                 }
             )
 
