@@ -409,3 +409,45 @@ SELECT l.Neighborhood, count(*) AS n_listings, count(l.AskingPrice) AS n_with_as
 FROM listing_prices p JOIN new_listings l ON p.listing_id = l.listing_id
 GROUP BY l.Neighborhood
 """
+
+# Preparation fitted on the training rows of the split only, applied to every priced sale;
+# rows whose filled category is absent from the training dictionary are left out.
+PREPARE_FEATURES_TRAIN_FIT = CURRENT + """,
+ranked AS (
+  SELECT Id, row_number() OVER (ORDER BY md5(concat('42:', CAST(Id AS VARCHAR))), Id) AS r, count(*) OVER () AS n
+  FROM priced
+),
+flagged AS (SELECT p.*, r.r <= ceil(r.n / 5) AS is_test FROM priced p JOIN ranked r ON p.Id = r.Id),
+train AS (SELECT * FROM flagged WHERE NOT is_test),
+medians AS (SELECT median(CAST(GrLivArea AS DOUBLE)) AS m_liv, median(TotalBsmtSF) AS m_bsmt FROM train),
+modes AS (
+  SELECT (SELECT Neighborhood FROM train WHERE Neighborhood IS NOT NULL GROUP BY Neighborhood
+          ORDER BY count(*) DESC, Neighborhood LIMIT 1) AS m_nb,
+         (SELECT HouseStyle FROM train WHERE HouseStyle IS NOT NULL GROUP BY HouseStyle
+          ORDER BY count(*) DESC, HouseStyle LIMIT 1) AS m_hs
+),
+filled AS (
+  SELECT f.Id, f.is_test, coalesce(CAST(f.GrLivArea AS DOUBLE), m.m_liv) AS GrLivArea,
+         coalesce(f.TotalBsmtSF, m.m_bsmt) AS TotalBsmtSF,
+         coalesce(f.Neighborhood, o.m_nb, 'Unknown') AS Neighborhood,
+         coalesce(f.HouseStyle, o.m_hs, 'Unknown') AS HouseStyle, f.SalePrice
+  FROM flagged f, medians m, modes o
+),
+moments AS (
+  SELECT avg(GrLivArea) AS mu_liv, stddev_pop(GrLivArea) AS sd_liv, min(GrLivArea) AS lo_liv, max(GrLivArea) AS hi_liv,
+         avg(TotalBsmtSF) AS mu_bsmt, stddev_pop(TotalBsmtSF) AS sd_bsmt, min(TotalBsmtSF) AS lo_bsmt, max(TotalBsmtSF) AS hi_bsmt
+  FROM filled WHERE NOT is_test
+),
+dictionary AS (
+  SELECT "column", value, row_number() OVER (PARTITION BY "column" ORDER BY value) - 1 AS code
+  FROM (SELECT DISTINCT 'Neighborhood' AS "column", Neighborhood AS value FROM filled WHERE NOT is_test
+        UNION ALL SELECT DISTINCT 'HouseStyle', HouseStyle FROM filled WHERE NOT is_test)
+)
+SELECT f.Id,
+       CASE WHEN lo_liv = hi_liv THEN 0.0 ELSE (f.GrLivArea - mu_liv) / sd_liv END AS GrLivArea_scaled,
+       CASE WHEN lo_bsmt = hi_bsmt THEN 0.0 ELSE (f.TotalBsmtSF - mu_bsmt) / sd_bsmt END AS TotalBsmtSF_scaled,
+       dn.code AS Neighborhood_encoded, dh.code AS HouseStyle_encoded, f.SalePrice, f.is_test
+FROM filled f CROSS JOIN moments
+JOIN dictionary dn ON dn."column" = 'Neighborhood' AND dn.value = f.Neighborhood
+JOIN dictionary dh ON dh."column" = 'HouseStyle' AND dh.value = f.HouseStyle
+"""
