@@ -451,3 +451,89 @@ FROM filled f CROSS JOIN moments
 JOIN dictionary dn ON dn."column" = 'Neighborhood' AND dn.value = f.Neighborhood
 JOIN dictionary dh ON dh."column" = 'HouseStyle' AND dh.value = f.HouseStyle
 """
+
+# ----- CSV export files (from the feed_lines view: one row per text line) -----------------
+# Header of the export files and the declared type of each column.
+FEED_COLUMNS = (
+    ("Id", "BIGINT"), ("MSSubClass", "BIGINT"), ("LotFrontage", "DOUBLE"), ("LotArea", "BIGINT"),
+    ("Neighborhood", "VARCHAR"), ("BldgType", "VARCHAR"), ("HouseStyle", "VARCHAR"), ("RoofStyle", "VARCHAR"),
+    ("OverallQual", "BIGINT"), ("YearBuilt", "BIGINT"), ("TotalBsmtSF", "DOUBLE"), ("GrLivArea", "BIGINT"),
+    ("GarageArea", "DOUBLE"), ("CentralAir", "BOOLEAN"), ("SaleDate", "VARCHAR"), ("Remarks", "VARCHAR"),
+    ("SalePrice", "DOUBLE"),
+)
+# Field texts read as missing values.
+FEED_NA_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+    "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+_NA_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in FEED_NA_TOKENS)
+_INT = "'[+-]?[0-9]+'"
+_DEC = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_BOOL = "('True', 'TRUE', 'true', 'False', 'FALSE', 'false')"
+
+# Fields split on commas outside double quotes; a quoted field loses its quotes and doubled quotes.
+FEED_FIELDS = """
+parsed AS (
+  SELECT file_name, line_no,
+         list_transform(
+           regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                     THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
+  FROM feed_lines WHERE line_no > 1 AND line <> ''
+),
+texts AS (
+  SELECT file_name, line_no, len(fields) AS n_fields,
+         """ + ",\n         ".join(
+    f"CASE WHEN fields[{i + 1}] IN ({_NA_LIST}) THEN NULL ELSE fields[{i + 1}] END AS \"{c}\"" for i, (c, _) in enumerate(FEED_COLUMNS)
+) + """
+  FROM parsed
+)
+"""
+
+
+def _fits_sql(c: str, t: str) -> str:
+    if t == "BIGINT":
+        return f"(\"{c}\" IS NULL OR (regexp_full_match(\"{c}\", {_INT}) AND TRY_CAST(\"{c}\" AS BIGINT) IS NOT NULL))"
+    if t == "DOUBLE":
+        return f"(\"{c}\" IS NULL OR regexp_full_match(\"{c}\", {_DEC}))"
+    if t == "BOOLEAN":
+        return f"(\"{c}\" IS NULL OR \"{c}\" IN {_BOOL})"
+    return "true"
+
+
+def _typed_sql(c: str, t: str) -> str:
+    if t == "BOOLEAN":
+        return f"CASE WHEN \"{c}\" IN ('True', 'TRUE', 'true') THEN true WHEN \"{c}\" IS NOT NULL THEN false END AS \"{c}\""
+    if t == "VARCHAR":
+        return f"\"{c}\""
+    return f"CAST(\"{c}\" AS {t}) AS \"{c}\""
+
+
+FEED_TYPED = "WITH " + FEED_FIELDS + """,
+typed AS (
+  SELECT """ + ", ".join(_typed_sql(c, t) for c, t in FEED_COLUMNS) + """
+  FROM texts WHERE n_fields = 17 AND """ + " AND ".join(_fits_sql(c, t) for c, t in FEED_COLUMNS) + """
+)
+"""
+
+INGEST_SALE_FEED = FEED_TYPED + "SELECT * FROM typed"
+
+FEED_DUPLICATES = FEED_TYPED + """
+SELECT Id, count(*) AS n_lines, count(DISTINCT typed) AS n_distinct
+FROM typed WHERE Id IS NOT NULL GROUP BY Id HAVING count(*) >= 2
+"""
+
+
+def _scan_type(i: int, c: str) -> str:
+    v = f'"{c}"'
+    return f"""SELECT {i + 1} AS position, '{c}' AS "column",
+       CASE WHEN count({v}) = 0 THEN 'double'
+            WHEN count(*) FILTER (WHERE regexp_full_match({v}, {_INT}) AND TRY_CAST({v} AS BIGINT) IS NOT NULL) = count({v})
+                 AND count({v}) = count(*) THEN 'bigint'
+            WHEN count(*) FILTER (WHERE regexp_full_match({v}, {_DEC})) = count({v}) THEN 'double'
+            WHEN count(*) FILTER (WHERE {v} IN {_BOOL}) = count({v}) THEN 'boolean'
+            ELSE 'string' END AS spark_type
+FROM texts"""
+
+
+CSV_SCAN = "WITH " + FEED_FIELDS + "\nUNION ALL\n".join(_scan_type(i, c) for i, (c, _) in enumerate(FEED_COLUMNS))
