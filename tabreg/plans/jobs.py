@@ -304,14 +304,14 @@ def prepare_features_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----- models ------------------------------------------------------------------
 
 
-def fit_linear_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients on all prepared priced sales."""
     priced = _priced(spark, data_dir, "fit_linear")
     _, fit, _ = pl.linear_on_all(priced, SPEC)
     return fit.coefficient_table(spark)
 
 
-def fit_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 100-tree forest fitted on the training rows; predictions of the test rows."""
     prepared, _ = _prepared(spark, data_dir, "fit_forest")
     train = prepared.table.where(~F.col("is_test"))
