@@ -105,6 +105,10 @@ def test_current_sales_stream_survives_restarts(spark, tmp_path):
         q.awaitTermination()
         streamed, _ = sj.read_current_sales(spark, out, schema.names)
         assert sorted(streamed.collect()) == sorted(current_sales(_records(spark, seen)).collect())
+        if i == 1:
+            landed = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(landing)
+            _, tied = sj.read_current_sales(spark, out, schema.names, source=landed)
+            assert sorted(r["SalePrice"] for r in tied.collect()) == [210, 220]
     final = {r["Id"]: r["SalePrice"] for r in streamed.collect()}
     assert final == {1: 120, 2: 230, 3: None, 4: 400}
 

@@ -26,6 +26,11 @@ def test_leaderboard_has_both_models(run):
     assert board[0]["rmsle"] <= board[1]["rmsle"]
 
 
+def test_forest_beats_the_line_here(run):
+    # On these tables prices depend on the neighbourhood in a way a line through its code cannot follow.
+    assert run.winner == FOREST and run.importances is not None
+
+
 def test_split_size_and_predictions(run):
     n = run.priced.count()
     n_test = math.ceil(n / 5)
