@@ -229,12 +229,21 @@ class ScanResult:
     schema_table: DataFrame
 
 
-def csv_scan(spark: SparkSession, folder: str) -> ScanResult:
-    """Read export files with inferred types: the typed rows and the schema table ``(position, column, spark_type)``."""
-    names = header_names(spark, folder)
+def csv_scan(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> ScanResult:
+    """Read export files: the typed rows and the schema table ``(position, column, spark_type)``.
+
+    Without ``schema`` the types are inferred (one extra aggregate pass); with
+    it the inference is skipped and values that do not fit become NULL.
+    """
+    names = [f.name for f in schema.fields] if schema is not None else header_names(spark, folder)
     fields = read_text_fields(spark, folder, names)
-    schema = infer_schema(fields, names)
-    typed = fields.select(*[_typed(missing_as_null(F.col(f"`{f.name}`")), f.dataType).alias(f.name) for f in schema.fields])
+    schema = schema if schema is not None else infer_schema(fields, names)
+    typed = fields.select(
+        *[
+            F.when(_fits(missing_as_null(F.col(f"`{f.name}`")), f.dataType), _typed(missing_as_null(F.col(f"`{f.name}`")), f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
     table = spark.createDataFrame(
         [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)],
         "position int, column string, spark_type string",

@@ -133,3 +133,13 @@ def test_feed_ingest_stream_takes_each_file_once(spark, tmp_path):
     ids = sorted(r["Id"] for r in sj.read_ingested(spark, out).collect())
     assert ids == [10, 11, 12]
     assert spark.read.parquet(f"{out}/rejects").count() == 3
+
+
+def test_scan_with_a_given_schema_skips_inference(spark, tmp_path):
+    # Made-up two-line file.
+    folder = str(tmp_path / "given")
+    _write(folder, "g.csv", "a,b\n1,x\nNA,2\n")
+    schema = csv_feed.T.StructType([csv_feed.T.StructField("a", csv_feed.T.LongType()), csv_feed.T.StructField("b", csv_feed.T.LongType())])
+    scan = csv_feed.csv_scan(spark, folder, schema)
+    assert [(r["column"], r["spark_type"]) for r in scan.schema_table.collect()] == [("a", "bigint"), ("b", "bigint")]
+    assert sorted(scan.typed.collect(), key=str) == sorted([(1, None), (None, 2)], key=str)
