@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from tabreg.functions.numeric import round_half_even
 from tabreg.functions.quantiles import (
     APPROX_ACCURACY,
+    ColumnStats,
     column_stats,
     grouped_medians,
     interpolated_quantiles,
@@ -100,20 +102,45 @@ def approx_category_cardinality(df: DataFrame, columns: list[str] | None = None,
     return df.agg(*aggs).select(F.inline(row))
 
 
+def _moments(df: DataFrame, columns: list[str]) -> list[dict]:
+    """Count, mean, sample deviation, min and max of each column's non-null values, in one pass."""
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(f"`{c}`").cast("double")
+        v = F.when(F.isnan(v), F.lit(None)).otherwise(v)
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.avg(v).alias(f"mean{i}"),
+            F.stddev_samp(v).alias(f"std{i}"),
+            F.min(v).alias(f"lo{i}"),
+            F.max(v).alias(f"hi{i}"),
+        ]
+    row = df.agg(*aggs).first()
+    return [{k: row[f"{k}{i}"] for k in ("n", "mean", "std", "lo", "hi")} for i in range(len(columns))]
+
+
+def _half_even(x: float | None, places: int) -> float | None:
+    """Python twin of :func:`round_half_even` for driver-side scalars (same IEEE operations)."""
+    if x is None:
+        return None
+    scale = float(10 ** places)
+    return float(np.rint(x * scale) / scale)
+
+
 def target_summary(df: DataFrame, target: str = "SalePrice") -> DataFrame:
     """Min, max, mean, exact median and sample deviation of the non-null target."""
-    stats = column_stats(df, [target])
+    m = _moments(df, [target])[0]
+    stats = {target: ColumnStats(m["n"], m["lo"], m["hi"])}
     median = interpolated_quantiles(df, [target], [0.5], stats)[target][0]
-    t = F.col(target).cast("double")
-    return df.agg(
-        F.min(t).alias("min_price"),
-        F.max(t).alias("max_price"),
-        F.avg(t).alias("mean_price"),
-        F.lit(median).cast("double").alias("median_price"),
-        F.stddev_samp(t).alias("std_price"),
+    return df.sparkSession.createDataFrame(
+        [(m["lo"], m["hi"], m["mean"], median, m["std"])],
+        "min_price double, max_price double, mean_price double, median_price double, std_price double",
     )
 
 
+_DESCRIBE_SCHEMA = "column string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"
+
+
 def _describe(df: DataFrame, columns: list[str], quartiles: dict[str, list] | None, places: int) -> DataFrame:
     aggs = []
     for i, c in enumerate(columns):
@@ -160,8 +187,15 @@ def _describe(df: DataFrame, columns: list[str], quartiles: dict[str, list] | No
 
 def describe_features(df: DataFrame, columns: list[str], places: int = 2) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max, rounded."""
-    quartiles = interpolated_quantiles(df, columns, [0.25, 0.5, 0.75])
-    return _describe(df, columns, quartiles, places)
+    moments = _moments(df, columns)
+    stats = {c: ColumnStats(m["n"], m["lo"], m["hi"]) for c, m in zip(columns, moments)}
+    quartiles = interpolated_quantiles(df, columns, [0.25, 0.5, 0.75], stats)
+    rows = []
+    for c, m in zip(columns, moments):
+        q = quartiles[c]
+        values = [m["mean"], m["std"], m["lo"], q[0], q[1], q[2], m["hi"]]
+        rows.append((c, m["n"], *[_half_even(v, places) for v in values]))
+    return df.sparkSession.createDataFrame(rows, _DESCRIBE_SCHEMA)
 
 
 def approx_describe_features(df: DataFrame, columns: list[str], places: int = 2) -> DataFrame:
