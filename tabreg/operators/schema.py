@@ -130,5 +130,11 @@ def validate_sales(df: DataFrame, spec: FeatureSpec, min_rows: int = 1000, min_c
     return _rule_rows(df.sparkSession, checks, strict, STOP_RULES)
 
 
+def table_shape(df: DataFrame) -> DataFrame:
+    """``(n_rows, n_cols)`` of a table; the row count is one aggregate."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).withColumn("n_cols", F.lit(len(df.columns)).cast("bigint"))
+
+
 def table_shapes(spark: SparkSession, shapes: list[tuple[str, int, int]]) -> DataFrame:
+    """``(table_name, n_rows, n_cols)`` rows from shapes already counted."""
     return spark.createDataFrame(shapes, "table_name string, n_rows bigint, n_cols bigint")

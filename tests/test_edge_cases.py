@@ -311,3 +311,8 @@ def test_grouped_medians_both_paths(spark, monkeypatch):
     monkeypatch.setattr(qn, "GROUP_WINDOW_LIMIT", 0)
     ranged = {r["g"]: r["median"] for r in qn.grouped_medians(df, "g", "x").collect()}
     assert ranged == got
+
+
+def test_table_shape(spark):
+    row = sc.table_shape(spark.range(7).select("id", F.lit(1).alias("x"))).first()
+    assert (row["n_rows"], row["n_cols"]) == (7, 2)
