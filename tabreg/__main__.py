@@ -25,7 +25,7 @@ def main(argv=None) -> None:
     parser.add_argument("data_dir", help="folder holding sale_records.parquet and new_listings.parquet")
     parser.add_argument("output", help="folder to write the job's result to (replaced)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tabreg-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tabreg-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     JOBS[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
 
 
