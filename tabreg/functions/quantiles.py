@@ -31,7 +31,7 @@ class ColumnStats:
 def stacked_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows ``(cid, v)``: the non-null, non-NaN values of each column as doubles."""
     arr = F.array(
-        *[F.struct(F.lit(i).alias("cid"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)]
+        *[F.struct(F.lit(i).alias("cid"), F.col(f"`{c}`").cast("double").alias("v")) for i, c in enumerate(columns)]
     )
     return df.select(F.inline(arr)).where(F.col("v").isNotNull() & ~F.isnan("v"))
 
@@ -40,7 +40,7 @@ def column_stats(df: DataFrame, columns: list[str]) -> dict[str, ColumnStats]:
     """Count, minimum and maximum of the non-null values of each column, in one pass."""
     aggs = []
     for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
+        v = F.col(f"`{c}`").cast("double")
         v = F.when(F.isnan(v), F.lit(None)).otherwise(v)
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
@@ -189,7 +189,7 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], accu
     """Quantiles from Spark's mergeable quantile sketch, rank error at most count / accuracy."""
     row = df.agg(
         *[
-            F.percentile_approx(F.col(c).cast("double"), F.array(*[F.lit(float(q)) for q in probs]), accuracy).alias(f"q{i}")
+            F.percentile_approx(F.col(f"`{c}`").cast("double"), F.array(*[F.lit(float(q)) for q in probs]), accuracy).alias(f"q{i}")
             for i, c in enumerate(columns)
         ]
     ).first()

@@ -316,3 +316,14 @@ def test_grouped_medians_both_paths(spark, monkeypatch):
 def test_table_shape(spark):
     row = sc.table_shape(spark.range(7).select("id", F.lit(1).alias("x"))).first()
     assert (row["n_rows"], row["n_cols"]) == (7, 2)
+
+
+def test_awkward_column_names(spark):
+    # Header names with a dot and a space, as exports sometimes have.
+    df = spark.createDataFrame([(1, 2.0, "a"), (2, 4.0, "b"), (3, None, "b")], "Id long, `area.sq ft` double, `style name` string")
+    spec = FeatureSpec(continuous=("area.sq ft",), categorical=("style name",))
+    model = fit_preparation(df, spec)
+    assert model.medians["area.sq ft"] == 3.0 and model.modes["style name"] == "b"
+    row = pr.describe_features(df, ["area.sq ft"]).first()
+    assert row["count"] == 2 and row["p50"] == 3.0
+    assert sum(r["n"] for r in pr.histogram(df, ["area.sq ft"]).collect()) == 2
