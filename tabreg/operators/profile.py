@@ -88,18 +88,18 @@ def _in_column_order(found: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def approx_category_cardinality(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct values per text column (one pass), with exact null counts."""
+    """HyperLogLog++ estimate of distinct values per text column, with exact null counts.
+
+    Columns are stacked and grouped, so each column keeps one sketch per task
+    (merged map-side) instead of one very wide aggregation buffer holding every
+    column's sketch, whose generated code grows with all the registers.
+    """
     columns = columns or string_columns(df)
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.approx_count_distinct(f"`{c}`", rsd).alias(f"_d{i}"), F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}")]
-    row = F.array(
-        *[
-            F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("bigint").alias("n_distinct_approx"), F.col(f"_n{i}").cast("bigint").alias("n_null"))
-            for i, c in enumerate(columns)
-        ]
+    found = stacked_text(df, columns).groupBy("column").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct_approx"),
+        F.count_if(F.col("value").isNull()).cast("bigint").alias("n_null"),
     )
-    return df.agg(*aggs).select(F.inline(row))
+    return _in_column_order(found, columns)
 
 
 def _moments(df: DataFrame, columns: list[str]) -> list[dict]:
