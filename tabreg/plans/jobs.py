@@ -451,3 +451,17 @@ def listing_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = new_listings(spark, data_dir)
     scored, _ = pl.score_with(preparation, fit, LINEAR, listings)
     return ev.price_gap_by_group(scored, listings, "listing_id", "Neighborhood", "AskingPrice")
+
+
+def listing_price_gap_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood of the listings: the winning model's price against asking price.
+
+    The same report as ``listing_price_gap``, priced by the model that ranked
+    first in the full run; the ``model`` column names it.  Listings with unseen
+    categories are quarantined by the scoring and so left out of the report.
+    """
+    run = _run(spark, data_dir, "listing_price_gap_winner")
+    listings = new_listings(spark, data_dir)
+    scored, _ = pl.score_listings(run, listings)
+    gap = ev.price_gap_by_group(scored, listings, "listing_id", "Neighborhood", "AskingPrice")
+    return gap.select(F.lit(run.winner).alias("model"), *gap.columns)

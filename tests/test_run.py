@@ -90,6 +90,30 @@ def test_listings_scored_or_quarantined(spark, run, data_root):
     assert scored.where(F.col("predicted_price") < 0).count() == 0
 
 
+def test_winner_price_gap_matches_brute_force(spark, run, data_root):
+    listings = new_listings(spark, f"{data_root}/sf0.001")
+    scored, _ = pl.score_listings(run, listings)
+    got = {r["Neighborhood"]: r for r in ev.price_gap_by_group(scored, listings).collect()}
+    prices = {r["listing_id"]: r["predicted_price"] for r in scored.collect()}
+    groups: dict = {}
+    for r in listings.select("listing_id", "Neighborhood", "AskingPrice").collect():
+        if r["listing_id"] in prices:
+            groups.setdefault(r["Neighborhood"], []).append((prices[r["listing_id"]], r["AskingPrice"]))
+    assert set(got) == set(groups)
+    for g, rows in groups.items():
+        asked = [(p, a) for p, a in rows if a is not None]
+        assert got[g]["n_listings"] == len(rows) and got[g]["n_with_asking"] == len(asked)
+        if asked:
+            gaps = [p - a for p, a in asked]
+            assert math.isclose(got[g]["mean_gap"], sum(gaps) / len(gaps), rel_tol=1e-9, abs_tol=1e-6)
+            assert math.isclose(got[g]["mean_abs_gap"], sum(map(abs, gaps)) / len(gaps), rel_tol=1e-9, abs_tol=1e-6)
+        ratios = [p / a for p, a in asked if a > 0]
+        if ratios:
+            assert math.isclose(got[g]["mean_ratio"], sum(ratios) / len(ratios), rel_tol=1e-9)
+        else:
+            assert got[g]["mean_ratio"] is None
+
+
 def test_write_results_tables(spark, run):
     results = table_path(run.out_dir, "results_test")
     written = {r["table_name"]: r["n_rows"] for r in pl.write_results(spark, run, results).collect()}
