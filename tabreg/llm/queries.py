@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm import mixing, packing, repetition, simhash, toxicity
+from tabreg.llm import html_text, licenses, mixing, packing, repetition, search, simhash, toxicity, unigram_count, url_filter
 from tabreg.sources.tables import read_table
 
 #: Words of a shingle and most differing bits for near-duplicates.
@@ -66,3 +66,44 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics get tempered shares."""
     docs = documents(spark, data_dir).select("doc_id", "text", "source", "lang")
     return mixing.mix(docs, "doc_id", "text", "source", "lang").select("doc_id", "source", "lang", "mix.*")
+
+
+#: Hosts and path beginnings that are allowed or blocked.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+PIECES = "piece_bpe_32k.model"
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(documents(spark, data_dir), "doc_id", "text")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL of every page is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), "url", rules).drop("url")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document under the piece vocabulary's scores."""
+    docs = documents(spark, data_dir)
+    return docs.select("doc_id", unigram_count.token_count(tokenizer_file(PIECES), docs["text"]).alias("n_tokens"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    found = pages.select("page_id", "url", html_text.main_text(pages["html"]).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most related to each document whose id is divisible by 20."""
+    docs = documents(spark, data_dir)
+    return search.similar_documents(docs, docs.where("doc_id % 20 = 0"), "doc_id", "text")

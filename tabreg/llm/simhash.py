@@ -235,12 +235,12 @@ def keep_one_each(docs: DataFrame, id_col: str, text_col: str, shingle_words: in
     """``docs`` with one document of each component left: the one with the smallest id.
 
     Columns stay as they are.  Rows that repeat an id count as one document, of which
-    one row stays.  Rows without an id can't be told apart and all stay.
+    one row stays.  Rows without an id can't be told apart and all stay.  The
+    documents are shuffled once by id, at every size, to meet their verdicts.
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    found = write_table(found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("component_id").alias("c"), F.count("*").alias("n")), new_work_dir(docs.sparkSession, "components"))
-    gone = found.where("doc_id <> c OR n > 1").select(F.col("doc_id").alias(id_col))
-    again = found.where("doc_id = c AND n > 1").select(F.col("doc_id").alias(id_col))
-    return docs.join(gone, id_col, "left_anti").select(docs.columns).unionByName(
-        docs.join(again, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col])
-    )
+    gone = found.groupBy("doc_id").agg(F.min("component_id").alias("c")).where("doc_id <> c").select(F.col("doc_id").alias(id_col))
+    gone = write_table(gone, new_work_dir(docs.sparkSession, "duplicates"))
+    left = docs.join(gone.hint("shuffle_merge"), id_col, "left_anti").select(docs.columns)
+    apart = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+    return left.withColumn("_apart", apart).dropDuplicates([id_col, "_apart"]).select(docs.columns)
