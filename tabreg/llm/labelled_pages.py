@@ -16,8 +16,16 @@ _COMMENTS = (
     '<div class="comment"><p>Great article, thank you!</p></div><div class="comment"><p>I was there and it was not as bad as you write. '
     "The water only reached the second step of the town hall.</p></div>"
 )
+#: Names that designers give to what is not main text, also where it stands within an article.
+_ASIDES = "ad ads advert advertisement banner promo sponsored share social related newsletter notice cookie popup sidebar menu comments comment toolbar".split()
+_INTERRUPTED = "".join(
+    f'<p>The road to the mill number {n} is open again.</p><div class="{name}" data-main="0"><p>Order a garden chair today.</p></div><div><p>It was repaired.</p></div>'
+    for n, name in enumerate(_ASIDES)
+)
 
 PAGES = (
+    f'<html>{_HEAD}<body><article data-main="1"><h1>Roads</h1>{_INTERRUPTED}</article></body></html>',
+    f'<html>{_HEAD}<body><main data-main="1">{_INTERRUPTED}</main></body></html>',
     f'<html>{_HEAD}<body><nav>{_MENU}</nav><div class="ad">Buy two, get one free.</div><article data-main="1"><h1>River rises</h1>{_STORY}</article>'
     f'<footer>&copy; The Daily &middot; All rights reserved</footer></body></html>',
     f'<html>{_HEAD}<body><header><h1>The Daily</h1>{_MENU}</header><main data-main="1"><h1>River rises</h1>{_STORY}<h2>What next</h2><p>Wait.</p>'

@@ -157,7 +157,7 @@ def _masks(bits: int, budget: int) -> list[int]:
     return [sum(1 << i for i in c) for k in range(budget + 1) for c in combinations(range(bits), k)]
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, max_distance: int, folder: str) -> DataFrame:
     """Links (a, b) between distinct fingerprints (column ``bits``), enough to connect all that are near.
 
     Every pair within ``max_distance`` bits is found; a chain of links may stand for a pair.
@@ -182,7 +182,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
             (F.shiftleft("other", STEP) + nibble.bitwiseXOR(F.col("mask"))).alias("other"),
         )
         depth += STEP
-        pairs = rest.where(F.bit_count(F.col("own").bitwiseXOR(F.col("other"))) <= max_distance)
+        rest = rest.where(F.bit_count(F.col("own").bitwiseXOR(F.col("other"))) <= max_distance)
+        pairs = write_table(rest, f"{folder}/subtrees-{depth}")
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -222,7 +223,7 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle_words:
     folder = new_work_dir(docs.sparkSession, "simhash")
     marked = write_table(docs.select(F.col(id_col).alias("doc_id"), fingerprint(docs[text_col], shingle_words).alias("bits")), f"{folder}/fingerprints")
     distinct = write_table(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), f"{folder}/distinct")
-    roots = connected(fingerprint_links(distinct, max_distance), folder)
+    roots = connected(fingerprint_links(distinct, max_distance, folder), folder)
     placed = distinct.join(roots, distinct.bits == roots.node, "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
     component = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     of_bits = placed.join(component, "root").select("bits", "component_id")
