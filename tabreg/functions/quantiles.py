@@ -196,8 +196,8 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], accu
     return {c: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs)) for i, c in enumerate(columns)}
 
 
-# Distinct (group, value) pairs up to which cumulative counts use one window per group.
-GROUP_WINDOW_LIMIT = 2_000_000
+# Distinct (group, value) pairs that one task ranks.
+PAIRS_PER_TASK = 1_000_000
 
 
 def grouped_medians(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -205,9 +205,8 @@ def grouped_medians(df: DataFrame, group: str, value: str) -> DataFrame:
 
     Values are first counted per ``(group, value)`` with a map-side partial
     aggregate, so a hot group is spread over many tasks by value.  Each pair
-    then gets the range of ranks it covers: by a window per group when the pairs
-    are few, else by range partitions on ``(group, value)`` whose per-partition
-    counts give offsets, so no task holds a whole group.  The median picks the
+    then gets the range of ranks it covers: by range partitions on ``(group, value)`` whose
+    per-partition counts give offsets, so no task holds a whole large group.  The median picks the
     pairs covering the middle ranks.  Output: ``group, median``.
     """
     from tabreg.session import checkpoint_root
@@ -221,24 +220,19 @@ def grouped_medians(df: DataFrame, group: str, value: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_w"))
         .checkpoint()
     )
-    n_pairs = counts.count()
-    if n_pairs <= GROUP_WINDOW_LIMIT:
-        running = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counts.withColumn("_end", F.sum("_w").over(running))
-    else:
-        parts = max(1, n_pairs // 1_000_000)
-        with_pid = counts.repartitionByRange(parts, "_g", "_v").checkpoint().withColumn("_pid", F.spark_partition_id())
-        per_part = with_pid.groupBy("_pid", "_g").agg(F.sum("_w").alias("_s"))
-        earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_part.withColumn("_off", F.coalesce(F.sum("_s").over(earlier), F.lit(0))).drop("_s")
-        running = Window.partitionBy("_pid", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = with_pid.withColumn("_local", F.sum("_w").over(running))
-        off = offsets.select(F.col("_pid").alias("_opid"), F.col("_g").alias("_og"), "_off")
-        ranked = (
-            local.join(off, (local["_pid"] == off["_opid"]) & local["_g"].eqNullSafe(off["_og"]))
-            .withColumn("_end", F.col("_off") + F.col("_local"))
-            .select("_g", "_v", "_w", "_end")
-        )
+    parts = max(1, counts.count() // PAIRS_PER_TASK)
+    with_pid = counts.repartitionByRange(parts, "_g", "_v").checkpoint().withColumn("_pid", F.spark_partition_id())
+    per_part = with_pid.groupBy("_pid", "_g").agg(F.sum("_w").alias("_s"))
+    earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_off", F.coalesce(F.sum("_s").over(earlier), F.lit(0))).drop("_s")
+    running = Window.partitionBy("_pid", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = with_pid.withColumn("_local", F.sum("_w").over(running))
+    off = offsets.select(F.col("_pid").alias("_opid"), F.col("_g").alias("_og"), "_off")
+    ranked = (
+        local.join(off, (local["_pid"] == off["_opid"]) & local["_g"].eqNullSafe(off["_og"]))
+        .withColumn("_end", F.col("_off") + F.col("_local"))
+        .select("_g", "_v", "_w", "_end")
+    )
     totals = counts.groupBy(F.col("_g").alias("_tg")).agg(F.sum("_w").alias("_n"))
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.ceil((F.col("_n") - 1) / 2)

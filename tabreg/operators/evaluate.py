@@ -53,7 +53,9 @@ def rmsle_expr(actual: str = "actual", prediction: str = "prediction", places: i
 
 
 def rmsle(predictions: DataFrame, by=("model",), places: int | None = 2, actual: str = "actual", prediction: str = "prediction") -> DataFrame:
-    """RMSLE per group of ``by`` (or of the whole input when ``by`` is empty)."""
+    """RMSLE per group of ``by`` (or of the whole input when ``by`` is empty); an empty input is an error."""
+    if by and predictions.isEmpty():
+        raise ValueError("RMSLE of an empty input")
     expr = rmsle_expr(actual, prediction, places).alias("rmsle")
     if by:
         return predictions.groupBy(*by).agg(expr)

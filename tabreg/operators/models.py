@@ -86,8 +86,10 @@ class ForestParams:
     # Histogram memory per task, allocated up front by every concurrent task;
     # None sizes it from the executor heap and cores (see histogram_budget_mb).
     max_memory_mb: int | None = None
-    # Training partitions; None sizes them from the row count (see forest_partitions).
-    partitions: int | None = None
+    # Rows in each training partition.  The partitions follow from the data alone, so the
+    # same rows give the same forest on any cluster; fewer rows mean more parallel tasks
+    # and more histograms to move.
+    rows_per_partition: int = 20_000
 
 
 def _megabytes(text: str | None) -> int | None:
@@ -117,19 +119,6 @@ def histogram_budget_mb(spark: SparkSession, floor: int = 32, ceiling: int = 512
     return max(floor, min(ceiling, heap // (4 * max(1, slots))))
 
 
-# Rows per training partition below which more partitions only add histogram traffic.
-ROWS_PER_FOREST_PARTITION = 20_000
-
-
-def forest_partitions(spark: SparkSession, n_rows: int) -> int:
-    """Partitions for tree fitting: enough for the rows, at most one per task slot.
-
-    Every partition sends a histogram for each node it touches in every pass,
-    so extra partitions on little data mostly add shuffle volume.
-    """
-    return max(1, min(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_FOREST_PARTITION)))
-
-
 def fit_forest(train: DataFrame, features, target: str, key: str, params: ForestParams | None = None) -> RandomForestRegressionModel:
     """A regression forest on bootstrap samples, all features tried per split.
 
@@ -139,7 +128,7 @@ def fit_forest(train: DataFrame, features, target: str, key: str, params: Forest
     """
     params = params or ForestParams()
     spark = train.sparkSession
-    parts = params.partitions or forest_partitions(spark, train.count())
+    parts = max(1, -(-train.count() // params.rows_per_partition))
     data = (
         assembled(train.select(key, *features, F.col(target).cast("double").alias("_label")), features)
         .repartition(parts, key)

@@ -10,14 +10,14 @@ input, each an aggregate whose result is small:
 4. means and population deviations of the filled continuous values (one pass).
 
 ``PreparationModel.transform`` then prepares any table in a single projection:
-fills and scaling are column arithmetic with literals, and codes come from the
-dictionary, embedded in the plan when it is small and joined otherwise.
+fills and scaling are column arithmetic with literals, and codes come from a join
+with the dictionary, a stored table whose size tells Spark how to join it.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,13 +25,11 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.quantiles import column_stats, exact_medians
 from tabreg.operators.profile import stacked_text
-from tabreg.session import checkpoint_root
+from tabreg.session import checkpoint_root, new_work_dir, write_table
 from tabreg.spec import FeatureSpec
 
-# Dictionaries with at most this many entries are embedded in the plan as a map literal.
-INLINE_DICTIONARY_LIMIT = 20_000
-# Dictionaries with at most this many entries per column are numbered by one window per column.
-WINDOW_DICTIONARY_LIMIT = 2_000_000
+# Dictionary entries that one task numbers.
+ENTRIES_PER_TASK = 1_000_000
 
 
 @dataclass
@@ -48,7 +46,6 @@ class PreparationModel:
     maxima: dict[str, float | None]
     dictionary: DataFrame  # column, value, code, n_classes
     dictionary_size: int
-    _inline: dict[str, dict[str, int]] | None = field(default=None, repr=False)
 
     # ----- fills -------------------------------------------------------------
     def filled_continuous(self, c: str) -> Column:
@@ -76,14 +73,6 @@ class PreparationModel:
         return (x - F.lit(float(mean))) / F.lit(float(std))
 
     # ----- codes -------------------------------------------------------------
-    def _inline_maps(self) -> dict[str, dict[str, int]] | None:
-        if self._inline is None and self.dictionary_size <= INLINE_DICTIONARY_LIMIT:
-            maps: dict[str, dict[str, int]] = {c: {} for c in self.spec.categorical}
-            for r in self.dictionary.select("column", "value", "code").collect():
-                maps[r["column"]][r["value"]] = r["code"]
-            self._inline = maps
-        return self._inline
-
     def _encode(self, df: DataFrame, passthrough: list[str]) -> DataFrame:
         """Scaled and coded columns; codes are NULL for values absent from the dictionary."""
         spec = self.spec
@@ -92,18 +81,6 @@ class PreparationModel:
             *[self.scaled(c).alias(f"{c}_scaled") for c in spec.continuous],
             *[self.filled_categorical(c).alias(f"_{c}_filled") for c in spec.categorical],
         )
-        maps = self._inline_maps()
-        if maps is not None:
-            coded = base
-            for c in spec.categorical:
-                items = sorted(maps[c].items())
-                if items:
-                    m = F.create_map(*[e for k, v in items for e in (F.lit(k), F.lit(int(v)).cast("bigint"))])
-                    code = F.try_element_at(m, F.col(f"_{c}_filled"))
-                else:
-                    code = F.lit(None).cast("bigint")
-                coded = coded.withColumn(f"{c}_encoded", code)
-            return coded
         coded = base
         for c in spec.categorical:
             d = self.dictionary.where(F.col("column") == c).select(
@@ -222,29 +199,23 @@ class PreparationModel:
 def _number_values(values: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Codes 0.. per column in code-point order of ``value``; adds ``code`` and ``n_classes``.
 
-    Columns of bounded size are numbered by a window per column.  Larger ones
-    are range-partitioned on (column, value); each partition numbers its sorted
-    rows locally and adds the count of the column's values in earlier
-    partitions, so no task ever holds a whole column.
+    Values are range-partitioned on (column, value); each partition numbers its
+    sorted rows locally and adds the count of the column's values in earlier
+    partitions, so no task ever holds a whole large column.
     """
     spark = values.sparkSession
     n_classes = spark.createDataFrame(list(sizes.items()), "column string, n_classes bigint")
-    if max(sizes.values(), default=0) <= WINDOW_DICTIONARY_LIMIT:
-        w = Window.partitionBy("column").orderBy("value")
-        coded = values.withColumn("code", (F.row_number().over(w) - 1).cast("bigint"))
-    else:
-        parts = max(1, sum(sizes.values()) // 1_000_000)
-        ranged = values.repartitionByRange(parts, "column", "value").checkpoint()
-        with_pid = ranged.withColumn("_pid", F.spark_partition_id())
-        counts = with_pid.groupBy("_pid", "column").agg(F.count(F.lit(1)).alias("_cnt"))
-        before = Window.partitionBy("column").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-        local = Window.partitionBy("_pid", "column").orderBy("value")
-        coded = (
-            with_pid.withColumn("_local", F.row_number().over(local) - 1)
-            .join(F.broadcast(offsets), ["_pid", "column"])
-            .select("column", "value", (F.col("_offset") + F.col("_local")).cast("bigint").alias("code"))
-        )
+    parts = max(1, sum(sizes.values()) // ENTRIES_PER_TASK)
+    with_pid = values.repartitionByRange(parts, "column", "value").checkpoint().withColumn("_pid", F.spark_partition_id())
+    counts = with_pid.groupBy("_pid", "column").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy("column").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    local = Window.partitionBy("_pid", "column").orderBy("value")
+    coded = (
+        with_pid.withColumn("_local", F.row_number().over(local) - 1)
+        .join(F.broadcast(offsets), ["_pid", "column"])
+        .select("column", "value", (F.col("_offset") + F.col("_local")).cast("bigint").alias("code"))
+    )
     return coded.join(F.broadcast(n_classes), "column").select("column", "value", "code", "n_classes")
 
 
@@ -289,7 +260,7 @@ def fit_preparation(df: DataFrame, spec: FeatureSpec) -> PreparationModel:
             values = values.unionByName(spark.createDataFrame([(c, spec.unknown_category) for c in empty], "column string, value string"))
             for c in empty:
                 sizes[c] = 1
-        dictionary = _number_values(values, sizes).checkpoint()
+        dictionary = write_table(_number_values(values, sizes), new_work_dir(spark, "dictionary"))
     else:
         dictionary = spark.createDataFrame([], "column string, value string, code bigint, n_classes bigint")
 

@@ -272,56 +272,18 @@ def top_values(df: DataFrame, columns: list[str], k: int = 5) -> DataFrame:
     return ranked.select("column", F.col("rank").cast("int"), "value", F.col("n").cast("bigint"))
 
 
-# Counters kept per partition by the frequent-values summary; the count error is
-# at most rows / (MISRA_GRIES_COUNTERS + 1).
-MISRA_GRIES_COUNTERS = 2000
+# Values whose counts the frequent-values sketch tracks; a count is off by at most
+# 3.5 / (4 / 3 * TRACKED_VALUES) of the rows.
+TRACKED_VALUES = 10_000
 
 
-def _misra_gries(m: int):
-    """Per-partition summary: counts of (column, value), reduced to ``m`` counters per column.
-
-    After each Arrow batch is added, a column holding more than ``m`` counters
-    loses its (m+1)-th largest count from every counter, and counters at or
-    below zero go: the mergeable Misra-Gries step, vectorised with pandas.
-    """
-
-    def summarize(batches):
-        counters = None
-        for pdf in batches:
-            counts = pdf.groupby(["column", "value"], sort=False).size()
-            counters = counts if counters is None else counters.add(counts, fill_value=0)
-            if (counters.groupby(level=0).size() > m).any():
-                order = counters.groupby(level=0).rank(method="first", ascending=False)
-                cut = counters[order == m + 1].droplevel(1)
-                per_row = cut.reindex(counters.index.get_level_values(0)).fillna(0).to_numpy()
-                counters = counters - per_row
-                counters = counters[counters > 0]
-        if counters is not None and len(counters):
-            yield pd.DataFrame(
-                {
-                    "column": counters.index.get_level_values(0),
-                    "value": counters.index.get_level_values(1),
-                    "n": counters.to_numpy().astype("int64"),
-                }
-            )
-
-    return summarize
-
-
-def approx_top_values(df: DataFrame, columns: list[str], k: int = 5, counters: int = MISRA_GRIES_COUNTERS) -> DataFrame:
-    """Approximate most frequent values with bounded memory (Misra-Gries summaries).
-
-    Each partition keeps at most ``counters`` counters per column; the partition
-    summaries are merged by a grouped sum.  Every estimate undercounts its
-    value by at most ``rows / (counters + 1)``, and any value more frequent
-    than that is reported.
-    """
+def approx_top_values(df: DataFrame, columns: list[str], k: int = 5, tracked: int = TRACKED_VALUES) -> DataFrame:
+    """Approximate most frequent values from one sketch of bounded size per column and task."""
     values = stacked_text(df, columns).where(F.col("value").isNotNull())
-    summaries = values.mapInPandas(_misra_gries(counters), "column string, value string, n long")
-    merged = summaries.groupBy("column", "value").agg(F.sum("n").alias("n_approx"))
+    top = values.groupBy("column").agg(F.expr(f"approx_top_k(value, {k}, {tracked})").alias("top"))
+    found = top.select("column", F.inline("top")).select("column", F.col("item").alias("value"), F.col("count").alias("n_approx"))
     w = Window.partitionBy("column").orderBy(F.col("n_approx").desc(), F.col("value"))
-    ranked = merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("column", F.col("rank").cast("int"), "value", F.col("n_approx").cast("bigint"))
+    return found.select("column", F.row_number().over(w).alias("rank"), "value", F.col("n_approx").cast("bigint"))
 
 
 def group_price_summary(df: DataFrame, group: str = "Neighborhood", target: str = "SalePrice") -> DataFrame:

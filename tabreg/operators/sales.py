@@ -29,20 +29,25 @@ def _micros(records: DataFrame, time_col: str) -> Column:
     return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
-def latest_versions(records: DataFrame, key: str = "Id", time_col: str = "received_at") -> DataFrame:
+def latest_versions(
+    records: DataFrame, key: str = "Id", time_col: str = "received_at", keep: list[str] | None = None
+) -> DataFrame:
     """Per key: the latest record and whether its latest time holds two different rows.
 
     Two aggregates over the same group look at the latest time: ``hi`` is the
     greatest ``(time, row hash, row)`` and ``lo`` the smallest row hash at the
     greatest time.  They differ exactly when two or more distinct rows share the
-    latest time (rows are told apart by a 96-bit hash of every column, so a
-    false tie needs a hash collision, about 1 in 2**96 per pair).  Exact repeats
-    change neither, so they collapse for free, and ``lo`` stays a few bytes
-    wide.  Output: ``key, hi (struct), conflict``.
+    latest time.  Rows are told apart by 96 bits of hashes over every column and
+    over which columns are null (the hashes themselves skip nulls), so only a hash
+    collision hides a tie.  Exact repeats change neither aggregate, so they collapse for
+    free, and ``lo`` stays a few bytes wide.  With ``keep``, only those columns are
+    carried through the shuffle; all columns still decide what is a tie.
+    Output: ``key, hi (struct), conflict``.
     """
-    payload = [c for c in records.columns if c not in (key, time_col)]
-    cols = [F.col(f"`{c}`") for c in payload]
-    h1, h2 = F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")
+    payload = [F.col(f"`{c}`") for c in records.columns if c not in (key, time_col)]
+    told_by = [*payload, *[c.isNull() for c in payload]]
+    h1, h2 = F.xxhash64(*told_by).alias("_h1"), F.hash(*told_by).alias("_h2")
+    cols = [F.col(f"`{c}`") for c in records.columns if c not in (key, time_col) and (keep is None or c in keep)]
     hi = F.max(F.struct(F.col(time_col).alias("_t"), h1, h2, *cols))
     lo = F.min(F.struct((-_micros(records, time_col)).alias("_t"), h1, h2))
     state = records.groupBy(key).agg(hi.alias("hi"), lo.alias("lo"))
@@ -56,9 +61,14 @@ def current_rows(state: DataFrame, columns: list[str], key: str = "Id", time_col
     return state.where(~F.col("conflict")).select(*exprs)
 
 
-def current_sales(records: DataFrame, key: str = "Id", time_col: str = "received_at") -> DataFrame:
-    """One current row per sale: latest received version wins; tied versions are left out."""
-    return current_rows(latest_versions(records, key, time_col), records.columns, key, time_col)
+def current_sales(
+    records: DataFrame, key: str = "Id", time_col: str = "received_at", keep: list[str] | None = None
+) -> DataFrame:
+    """One current row per sale: latest received version wins; tied versions are left out.
+
+    ``keep`` names the columns to return (all by default).
+    """
+    return current_rows(latest_versions(records, key, time_col, keep), keep or records.columns, key, time_col)
 
 
 def conflicting_rows(records: DataFrame, state: DataFrame, key: str = "Id", time_col: str = "received_at") -> DataFrame:

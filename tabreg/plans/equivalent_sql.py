@@ -469,7 +469,7 @@ FEED_NA_TOKENS = (
 _NA_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in FEED_NA_TOKENS)
 _INT = "'[+-]?[0-9]+'"
 _DEC = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
-_BOOL = "('True', 'TRUE', 'true', 'False', 'FALSE', 'false')"
+_BOOL = "('True', 'False')"
 
 # Fields split on commas outside double quotes; a quoted field loses its quotes and doubled quotes.
 FEED_FIELDS = """
@@ -503,7 +503,7 @@ def _fits_sql(c: str, t: str) -> str:
 
 def _typed_sql(c: str, t: str) -> str:
     if t == "BOOLEAN":
-        return f"CASE WHEN \"{c}\" IN ('True', 'TRUE', 'true') THEN true WHEN \"{c}\" IS NOT NULL THEN false END AS \"{c}\""
+        return f"CASE WHEN \"{c}\" = 'True' THEN true WHEN \"{c}\" IS NOT NULL THEN false END AS \"{c}\""
     if t == "VARCHAR":
         return f"\"{c}\""
     return f"CAST(\"{c}\" AS {t}) AS \"{c}\""

@@ -33,14 +33,19 @@ def _current(spark: SparkSession, data_dir: str, name: str, conflicts: bool = Fa
     return pl.build_current_sales(sale_records(spark, data_dir), new_work_dir(spark, name), conflicts=conflicts)
 
 
-def _current_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def _current_view(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """The current sales as a plan, for jobs that read them once (nothing is written)."""
-    return sl.current_sales(sale_records(spark, data_dir), SPEC.key)
+    return sl.current_sales(sale_records(spark, data_dir), SPEC.key, keep=keep)
+
+
+#: What modelling needs of a sale.
+MODEL_COLUMNS = [SPEC.key, *SPEC.features, SPEC.target]
 
 
 def _priced_in(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    cs = pl.build_current_sales(sale_records(spark, data_dir), out, conflicts=False)
-    return pl.split_priced(cs.current, out, SPEC, quarantine=False).priced
+    """Key, features and price of the priced current sales, written once below ``out``."""
+    current = _current_view(spark, data_dir, MODEL_COLUMNS)
+    return write_table(sl.priced_sales(current, SPEC.target), table_path(out, "priced_sales"))
 
 
 def _priced(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,26 +115,27 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, chosen features and target of every current sale, unprocessed."""
-    return sc.project_features(_current_view(spark, data_dir), SPEC)
+    return sc.project_features(_current_view(spark, data_dir, MODEL_COLUMNS), SPEC)
 
 
 def price_summary_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale counts and price statistics per neighbourhood of the current sales."""
-    return pr.group_price_summary(_current_view(spark, data_dir), "Neighborhood", SPEC.target)
+    current = _current_view(spark, data_dir, [SPEC.key, "Neighborhood", SPEC.target])
+    prices = write_table(current, table_path(new_work_dir(spark, "price_summary"), "prices"))
+    return pr.group_price_summary(prices, "Neighborhood", SPEC.target)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the feed, current and priced sales, the matrix and the split."""
     records = sale_records(spark, data_dir)
-    prepared, out = _prepared(spark, data_dir, "table_shape")
-    current = spark.read.parquet(table_path(out, "current_sales"))
-    priced = spark.read.parquet(table_path(out, "priced_sales"))
+    prepared, _ = _prepared(spark, data_dir, "table_shape")
+    n_current = _current_view(spark, data_dir, [SPEC.key]).count()
     k = len(SPEC.matrix)
     n = prepared.n_rows
     shapes = [
         ("sale_records", records.count(), len(records.columns)),
-        ("current_sales", current.count(), len(current.columns)),
-        ("priced_sales", priced.count(), len(priced.columns)),
+        ("current_sales", n_current, len(records.columns)),
+        ("priced_sales", prepared.n_rows, len(records.columns)),
         ("features", n, k),
         ("train", n - prepared.n_test, k),
         ("test", prepared.n_test, k),

@@ -41,8 +41,8 @@ NA_TOKENS = (
 )
 
 # Texts read as booleans.
-TRUE_TEXTS = ("True", "TRUE", "true")
-FALSE_TEXTS = ("False", "FALSE", "false")
+TRUE_TEXTS = ("True",)
+FALSE_TEXTS = ("False",)
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"

@@ -1,5 +1,6 @@
 """Small hand-built tables for the cases where Spark's obvious call computes something else."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -250,24 +251,19 @@ def test_current_sales_rules(spark):
     assert sorted(current_sales(df.unionByName(df)).collect()) == sorted(current_sales(df).collect())
 
 
-def test_large_dictionary_paths_agree(spark, monkeypatch):
+def test_dictionary_codes_follow_code_point_order(spark, monkeypatch):
     import tabreg.operators.prepare as prep
 
     values = [f"v{(i * 7919) % 997:04d}" for i in range(3000)] + [None, "é", "E", " e"]
     df = _c(spark, values).repartition(5)
     spec = FeatureSpec(continuous=(), categorical=("c",))
-    small = fit_preparation(df, spec)
-    want = sorted(small.transform(df, ["Id"]).collect())
-    # Codes through a join instead of a map literal.
-    monkeypatch.setattr(prep, "INLINE_DICTIONARY_LIMIT", 0)
-    joined = fit_preparation(df, spec)
-    assert sorted(joined.transform(df, ["Id"]).collect()) == want
-    # Numbering by range partitions with per-partition offsets instead of one window per column.
-    monkeypatch.setattr(prep, "WINDOW_DICTIONARY_LIMIT", 0)
-    ranged = fit_preparation(df, spec)
-    assert sorted(ranged.dictionary.collect()) == sorted(small.dictionary.collect())
-    codes = sorted(r["code"] for r in ranged.dictionary.collect())
-    assert codes == list(range(len(codes)))
+    expected = {v: i for i, v in enumerate(sorted({v for v in values if v is not None}))}
+    for entries in (prep.ENTRIES_PER_TASK, 100):  # one task, then several with offsets
+        monkeypatch.setattr(prep, "ENTRIES_PER_TASK", entries)
+        model = fit_preparation(df, spec)
+        assert {r["value"]: r["code"] for r in model.dictionary.collect()} == expected
+    codes = {r["Id"]: r["c_encoded"] for r in model.transform(df, ["Id"]).collect()}
+    assert codes == {r["Id"]: expected[r["c"] if r["c"] is not None else model.modes["c"]] for r in df.collect()}
 
 
 def test_unseen_category_is_an_error_or_quarantined(spark):
@@ -295,7 +291,7 @@ def test_preparation_works_as_a_pipeline_stage(spark):
     assert rows[2][0] == 0.0 and rows[3][1] == 0
 
 
-def test_grouped_medians_both_paths(spark, monkeypatch):
+def test_grouped_medians(spark, monkeypatch):
     import tabreg.functions.quantiles as qn
 
     rng = np.random.default_rng(3)
@@ -308,7 +304,7 @@ def test_grouped_medians_both_paths(spark, monkeypatch):
         want[g] = float(np.median(vals)) if vals else None
     got = {r["g"]: r["median"] for r in qn.grouped_medians(df, "g", "x").collect()}
     assert got == {g: m for g, m in want.items() if m is not None}
-    monkeypatch.setattr(qn, "GROUP_WINDOW_LIMIT", 0)
+    monkeypatch.setattr(qn, "PAIRS_PER_TASK", 50)
     ranged = {r["g"]: r["median"] for r in qn.grouped_medians(df, "g", "x").collect()}
     assert ranged == got
 
@@ -327,3 +323,29 @@ def test_awkward_column_names(spark):
     row = pr.describe_features(df, ["area.sq ft"]).first()
     assert row["count"] == 2 and row["p50"] == 3.0
     assert sum(r["n"] for r in pr.histogram(df, ["area.sq ft"]).collect()) == 2
+
+
+def test_tied_versions_that_differ_in_which_column_is_null(spark):
+    from tabreg.operators.sales import current_sales, sale_conflicts
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, t, "Gd", None, 5), (1, t, None, "Gd", 5), (2, t, None, "Gd", 7)]
+    df = spark.createDataFrame(rows, "Id long, received_at timestamp_ntz, PoolQC string, Fence string, SalePrice long")
+    assert [r["Id"] for r in current_sales(df).collect()] == [2]
+    assert sale_conflicts(df).count() == 2
+    # Columns that are not kept still tell versions apart.
+    assert current_sales(df, keep=["Id", "SalePrice"]).collect() == [(2, 7)]
+
+
+def test_rmsle_of_nothing_is_an_error_for_each_model_too(spark):
+    with pytest.raises(Exception, match="empty"):
+        ev.rmsle(spark.createDataFrame([], "model string, actual double, prediction double")).collect()
+
+
+def test_forest_does_not_depend_on_the_number_of_cores(spark):
+    from tabreg.operators.models import ForestParams, fit_forest, forest_predictions
+
+    df = spark.range(500).select(F.col("id").alias("Id"), (F.col("id") % 17).cast("double").alias("x"), (F.col("id") % 17 * 3.0 + F.col("id") % 2).alias("y"))
+    params = ForestParams(num_trees=5, max_depth=4, rows_per_partition=50)
+    one, other = (fit_forest(df.repartition(n), ["x"], "y", "Id", params) for n in (1, 7))
+    assert sorted(forest_predictions(one, df, ["x"]).collect()) == sorted(forest_predictions(other, df, ["x"]).collect())

@@ -37,11 +37,20 @@ def test_current_sales_plan(records):
     assert plan.count("SortAggregate") >= 2 and "Exchange" in plan
 
 
-def test_preparation_is_one_projection(records):
+def test_reduction_carries_only_the_columns_asked_for(records):
+    plan = plan_of(current_sales(records, keep=["Id", "SalePrice"]))
+    shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert shuffled and all("LotArea" not in part for part in shuffled)
+    aggregated = [line for line in plan.split("\n") if line.startswith("Functions") and "max(struct" in line]
+    assert aggregated and all("Remarks, Remarks" not in line for line in aggregated)
+
+
+def test_preparation_does_not_shuffle_rows(records):
     model = fit_preparation(records.where(F.col("SalePrice").isNotNull()), SALES_SPEC)
     plan = plan_of(model.transform(records, ["Id"], on_unseen="keep"))
     _no_python(plan)
-    assert "Exchange" not in plan and "Join" not in plan
+    # The dictionary is small and broadcast; the rows stay where they are.
+    assert "Exchange" not in plan.replace("BroadcastExchange", "") and "SortMergeJoin" not in plan
 
 
 def test_split_is_a_row_expression(records):
