@@ -12,9 +12,12 @@ The plan has at most a few thousand patterns whatever the number of documents.
 from __future__ import annotations
 
 import functools
+import os
+import string
 import zlib
 from array import array
 from collections import defaultdict
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -24,49 +27,70 @@ from pyspark.sql import functions as F
 from tabreg.llm.rows import texts
 from tabreg.session import new_work_dir, write_table
 
-#: Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+#: Words whose ids a Python worker remembers: those of late and those of the time before.
+REMEMBERED = 300_000
+#: Texts with one of these keep their case, as lower-casing first could change their ids:
+#: special tokens, and marks that combine with the letter before them (U+0300 to U+037F).
+_CASE_COUNTS = (b"<|", b"\xcc", b"\xcd")
+#: What may follow a word's last letter and has ids of its own; ">" could end a special token.
+_PUNCTUATION = string.punctuation.replace(">", "").encode()
 _PIECES = "array<struct<start:long,length:long,ids_crc32:long>>"
 
 
-@functools.cache
-def _tokenizer(path: str):
-    import os
+class WordIds:
+    """The ids of texts, for tokenizers that drop white space and case.
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
-    from tokenizers import Tokenizer
+    Their ids follow from each word alone, so a word is encoded once and remembered.
+    When there are REMEMBERED words, those not used since the last time are forgotten.
+    """
 
-    return Tokenizer.from_file(path), {}
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+
+    def __call__(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        data = text.encode()
+        if not any(mark in data for mark in _CASE_COUNTS):
+            data = data.lower()
+        words = data.split()
+        if unseen := set(filterfalse(self.known.__contains__, words)):
+            self._learn(unseen)
+        found = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > REMEMBERED:
+            self.before, self.known = self.known, {}
+        return found
+
+    def _learn(self, words: set[bytes]) -> None:
+        known, before = self.known, self.before
+        for word in list(filter(before.__contains__, words)):
+            known[word] = before[word]
+            words.remove(word)
+        whole, ended = set(), []
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            if len(stem) < len(word) and stem.decode()[-1:].isalpha():
+                ended.append((word, stem, end := word[len(stem) :]))
+                whole.update((stem, end))
+            else:
+                whole.add(word)
+        new = list(filterfalse(known.__contains__, whole))
+        encodings = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        known.update(zip(new, [array("I", e.ids).tobytes() for e in encodings]))
+        for word, stem, end in ended:
+            known[word] = known[stem] + known[end]
+
+
+_word_ids = functools.cache(WordIds)
 
 
 def token_ids(text: str, tokenizer_path: str) -> bytes:
-    """The ids of a text as little-endian unsigned 32-bit integers.
-
-    For tokenizers that drop white space and case: their ids follow from each word
-    alone, so a word is encoded once and remembered.
-    """
-    tokenizer, known = _tokenizer(tokenizer_path)
-    for space in "\t\n\v\f\r":
-        text = text.replace(space, " ")
-    words = text.split(" ")
-    new = {w for w in words if w not in known}
-    if new:
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = set(words)
-        parts = {w: _parts(w) for w in new}
-        unseen = list({p for ps in parts.values() for p in ps if p not in known})
-        for found, part in zip(tokenizer.encode_batch_fast(unseen, add_special_tokens=False), unseen):
-            known[part] = array("I", found.ids).tobytes()
-        for word, ps in parts.items():
-            known[word] = b"".join(map(known.__getitem__, ps))
-    return b"".join(map(known.__getitem__, words))
-
-
-def _parts(word: str) -> tuple[str, ...]:
-    """Strings that together have the ids of ``word`` and recur more often than it does."""
-    same = word.lower() if word.isascii() and "<" not in word else word
-    return (same[:-1], same[-1]) if same[-1:] in (",", ".") and same[-2:-1].isalpha() else (same,)
+    """The ids of a text as little-endian unsigned 32-bit integers."""
+    return _word_ids(tokenizer_path)(text)
 
 
 def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, end_id: int, length: int) -> DataFrame:

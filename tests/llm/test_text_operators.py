@@ -179,6 +179,20 @@ def test_packing_is_an_exact_round_trip(docs, rows):
         assert end <= length
 
 
+def test_word_ids_equal_those_of_the_whole_text(monkeypatch):
+    """Also where words are forgotten at once, and for case, punctuation and marks that depend on their neighbours."""
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED", 3)
+    whole, ids = Tokenizer.from_file(TOKENIZER), packing.WordIds(TOKENIZER)
+    odd = [
+        "", " ", "H\u0331 h\u0331. J\u030c", "A<|endoftext|>. <|ENDOFTEXT|> x<|startoftext|>y", "\u0130 \u0391\u03a3. \u03a3,",
+        "Dog's. dogs' It'S, we'll!?", "a.,;b ..., \u00abwort\u00bb. x\u00a0y. \u00bd. 2020. 3,5", "\x85a\x1cb\x1fc\x0bd\r\ne", "\u00df.%% \u1e9e! \u212a a\u200d.",
+    ]
+    for text in odd * 2:
+        assert ids(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_search_equals_scoring_everything(docs, rows, monkeypatch):
     monkeypatch.setattr(search, "QUERY_BLOCK", 7)
     own = [(i, t) for i, t in dict(rows).items() if i is not None]
