@@ -110,7 +110,8 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, end
     cut.__annotations__ = {"column": pa.Array, "return": pa.Array}
     found = docs.select(F.col(id_col).alias("doc_id"), F.arrow_udf(cut, _PIECES)(docs[text_col]).alias("pieces"))
     total = F.element_at("pieces", -1)
-    return found.select("doc_id", (total["start"] + total["length"]).alias("doc_tokens"), F.inline("pieces"))
+    # Every document has a piece.  For inline() Spark would first filter out those without, and tokenise twice.
+    return found.select("doc_id", (total["start"] + total["length"]).alias("doc_tokens"), F.inline_outer("pieces"))
 
 
 _ARROW_PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))

@@ -179,6 +179,11 @@ def test_packing_is_an_exact_round_trip(docs, rows):
         assert end <= length
 
 
+def test_packing_tokenises_each_text_once(docs):
+    plan = packing.pieces(docs, "id", "text", TOKENIZER, 1, 256)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_word_ids_equal_those_of_the_whole_text(monkeypatch):
     """Also where words are forgotten at once, and for case, punctuation and marks that depend on their neighbours."""
     from tokenizers import Tokenizer
