@@ -199,7 +199,9 @@ def test_word_ids_equal_those_of_the_whole_text(monkeypatch):
 
 
 def test_search_equals_scoring_everything(docs, rows, monkeypatch):
-    monkeypatch.setattr(search, "QUERY_BLOCK", 7)
+    """Each query is the whole text; small blocks and chunks put every limit to use."""
+    for name, value in {"BLOCK_TERMS": 300, "CHUNK_DOCS": 9, "CHUNK_QUERIES": 2, "FREQUENT": 20}.items():
+        monkeypatch.setattr(search, name, value)
     own = [(i, t) for i, t in dict(rows).items() if i is not None]
     found = search.similar_documents(docs.where("id IS NOT NULL").dropDuplicates(["id"]), docs.where("id % 5 = 0"), "id", "text", 4)
     held = {i: Counter(search.terms(t)) for i, t in own}
@@ -208,8 +210,7 @@ def test_search_equals_scoring_everything(docs, rows, monkeypatch):
     rarity = {t: np.log(1 + (len(held) - n + 0.5) / (n + 0.5)) for t, n in holding.items()}
     want = {}
     for q in (i for i in held if i % 5 == 0):
-        asked = sorted((t for t in held[q] if holding[t] > 1), key=lambda t: (-rarity[t] * held[q][t] / (held[q][t] + search.K1), t))[: search.QUERY_TERMS]
-        scores = {i: sum(rarity[t] * c[t] * (search.K1 + 1) / (c[t] + search.K1 * (1 - search.B + search.B * c.total() / mean)) for t in asked if t in c) for i, c in held.items() if i != q}
+        scores = {i: sum(rarity[t] * c[t] * (search.K1 + 1) / (c[t] + search.K1 * (1 - search.B + search.B * c.total() / mean)) for t in held[q] if t in c) for i, c in held.items() if i != q}
         want[q] = [round(s, 6) for s in sorted(scores.values(), reverse=True)[:4] if s > 0]
     got = {}
     for r in found.orderBy("query", "rank").collect():
