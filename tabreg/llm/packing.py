@@ -2,8 +2,8 @@
 
 Documents longer than a sequence are cut into full pieces and a rest.  Only the
 histogram of piece lengths is needed to plan the packing: lengths are placed from
-the longest down, each into the emptiest sequences that still have room, and what is
-kept are patterns (which lengths share a sequence) with their counts.  Pieces
+the longest down, each into the emptiest sequences that still have room or else into
+new ones that are filled with pieces of this length, and what is kept are patterns (which lengths share a sequence) with their counts.  Pieces
 then find their place by their rank among the pieces of the same length.
 
 The plan has at most a few thousand patterns whatever the number of documents.
@@ -16,7 +16,7 @@ import os
 import string
 import zlib
 from array import array
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import filterfalse
 
 import numpy as np
@@ -124,9 +124,11 @@ def packing_patterns(histogram: dict[int, int], length: int) -> list[tuple[tuple
         left = histogram[size]
         while left:
             room = max((r for r, open_ in by_room.items() if open_ and r >= size), default=None)
-            if room is None:
-                by_room[length - size].append([(size,), left])
-                break
+            if room is None:  # new sequences, each with as many pieces of this length as fit
+                fit = min(left, length // size)
+                by_room[length - fit * size].append([(size,) * fit, left // fit])
+                left %= fit
+                continue
             pattern = by_room[room][-1]
             taken = min(left, pattern[1])
             pattern[1] -= taken
@@ -137,16 +139,19 @@ def packing_patterns(histogram: dict[int, int], length: int) -> list[tuple[tuple
     return [(pattern, count) for open_ in by_room.values() for pattern, count in open_]
 
 
-def _places(histogram: dict[int, int], length: int) -> list[tuple[int, int, int, int, int]]:
-    """For each length, ranges of ranks [low, high) with the first sequence and the offset they get."""
+def _places(histogram: dict[int, int], length: int) -> list[tuple[int, int, int, int, int, int]]:
+    """For each length, ranges of ranks [low, high) with the first sequence and offset they get.
+
+    The last number is that of the sequences: after so many ranks, the next go behind the first ones.
+    """
     rank: dict[int, int] = defaultdict(int)
     places, sequence = [], 0
     for pattern, count in packing_patterns(histogram, length):
         offset = 0
-        for size in pattern:
-            places.append((size, rank[size], rank[size] + count, sequence, offset))
-            rank[size] += count
-            offset += size
+        for size, times in Counter(pattern).items():
+            places.append((size, rank[size], rank[size] + count * times, sequence, offset, count))
+            rank[size] += count * times
+            offset += size * times
         sequence += count
     return places
 
@@ -171,8 +176,10 @@ def pack(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, end_i
     ranked = dealt.withColumn("inside", F.row_number().over(inside)).join(offsets, ["length", "bucket"])
     ranked = ranked.withColumn("rank", F.col("before") + F.col("inside") - 1)
 
-    places = spark.createDataFrame(_places(histogram, length), "length long, low long, high long, first long, offset long")
+    places = spark.createDataFrame(_places(histogram, length), "length long, low long, high long, first long, offset long, sequences long")
     placed = ranked.join(F.broadcast(places), "length").where("rank >= low AND rank < high")
+    nth = F.col("rank") - F.col("low")
     return placed.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("first") + F.col("rank") - F.col("low")).alias("sequence_id"), "offset"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("first") + nth % F.col("sequences")).alias("sequence_id"),
+        (F.col("offset") + F.col("length") * F.floor(nth / F.col("sequences"))).alias("offset"),
     )

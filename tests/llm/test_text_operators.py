@@ -179,6 +179,20 @@ def test_packing_is_an_exact_round_trip(docs, rows):
         assert end <= length
 
 
+@pytest.mark.parametrize("common", [1, 60, 300, 700])
+def test_packing_pads_little_where_a_third_has_one_length(common):
+    lengths = np.clip(np.random.default_rng(1).lognormal(5.5, 0.8, 40000), 1, 2048).astype(int).tolist() + [common] * 20000
+    patterns = packing.packing_patterns(Counter(lengths), 2048)
+    placed = Counter()
+    for pattern, count in patterns:
+        assert sum(pattern) <= 2048 and count > 0
+        for size in pattern:
+            placed[size] += count
+    assert placed == Counter(lengths)
+    assert sum(lengths) > 0.98 * 2048 * sum(count for _, count in patterns)
+    assert sum(count for _, count in packing.packing_patterns({common: 20000}, 2048)) == -(-20000 // (2048 // common))
+
+
 def test_packing_tokenises_each_text_once(docs):
     plan = packing.pieces(docs, "id", "text", TOKENIZER, 1, 256)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
