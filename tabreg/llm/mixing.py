@@ -2,7 +2,8 @@
 
 The tokens of every combination of source, language and topic are summed once.
 Iterative proportional fitting then scales the combinations in turn until all
-three sets of shares hold, never above what a combination has.  What remains of
+three sets of shares hold for the part of the corpus to keep, never above what a
+combination has; a category that is too small gives all it has.  What remains of
 each combination is the probability with which its documents are drawn.
 
 Topics come from the words themselves: documents are assigned to the nearest of a
@@ -26,6 +27,8 @@ TOPICS, WORD_BINS, TOPIC_SAMPLE = 8, 512, 2000
 OWN_SHARES = 200
 #: Shares asked for are the shares found to this power: below 1, large ones shrink and small ones grow.
 TEMPER = 0.85
+#: Part of all tokens that is kept.  The smaller it is, the more small categories can reach their shares.
+KEEP = 0.5
 NONE, OTHER = "(none)", "(other)"
 DIMENSIONS = ("source", "lang", "topic")
 
@@ -71,22 +74,36 @@ def tokens_and_topic(centres: np.ndarray, text: Column | str) -> Column:
     return F.arrow_udf(assign, "tokens long, topic int")(text)
 
 
-def rake(tokens: np.ndarray, cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
-    """Which part of each cell to keep, so that what is kept has the target shares.
+def _goals(tokens: np.ndarray, share: np.ndarray, total: float) -> np.ndarray:
+    """Tokens to keep of each category: by its share, or all where that is more than it has; the others make up for it."""
+    full = share <= 0
+    goals = np.where(full, 0.0, tokens)
+    while not full.all():
+        even = share * max(total - goals[full].sum(), 0.0) / share[~full].sum()
+        short = ~full & (even >= tokens)
+        if not short.any():
+            return np.where(full, goals, even)
+        full |= short
+    return goals
 
-    ``cells`` holds the category of each cell in each dimension.  As much is kept as the
-    scarcest category allows.  No cell gives more than it has; where cells that are used
-    up leave a share short, the other cells of the category make up for it.
+
+def rake(tokens: np.ndarray, cells: np.ndarray, targets: list[np.ndarray], keep: float = KEEP, rounds: int = 200) -> np.ndarray:
+    """Which part of each cell to keep, so that ``keep`` of all tokens stay and have the target shares.
+
+    ``cells`` holds the category of each cell in each dimension.  No cell gives more than
+    it has.  Categories too small for their share are kept whole, and the others of the
+    dimension make up for them; so do the other cells of a category for those used up.
     """
-    total = min(
-        (np.bincount(cells[:, d], tokens, len(t))[t > 0] / t[t > 0]).min() for d, t in enumerate(targets)
-    )
-    kept = tokens * min(1.0, total / max(tokens.sum(), 1e-12))
+    wanted = np.all([share[cells[:, d]] > 0 for d, share in enumerate(targets)], axis=0)
+    usable = np.where(wanted, tokens, 0.0)
+    total = min(keep * tokens.sum(), usable.sum())
+    goals = [_goals(np.bincount(cells[:, d], usable, len(share)), share, total) for d, share in enumerate(targets)]
+    kept = usable * (total / max(usable.sum(), 1e-12))
     for _ in range(rounds):
         before = kept
-        for d, share in enumerate(targets):
-            now = np.bincount(cells[:, d], kept, len(share))
-            kept = np.minimum(kept * (share * total / np.maximum(now, 1e-12))[cells[:, d]], tokens)
+        for d, goal in enumerate(goals):
+            now = np.bincount(cells[:, d], kept, len(goal))
+            kept = np.minimum(kept * (goal / np.maximum(now, 1e-12))[cells[:, d]], usable)
         if np.abs(kept - before).max() <= 1e-9 * total:
             break
     return np.divide(kept, tokens, out=np.zeros_like(kept), where=tokens > 0)
@@ -100,10 +117,11 @@ def _tempered(tokens: np.ndarray, category: np.ndarray, power: float) -> np.ndar
 def mix(
     docs: DataFrame, id_col: str, text_col: str, source_col: str, lang_col: str, temper: float = TEMPER,
     targets: dict[str, dict[str, float]] | None = None, name: str = "mix", seed: int = 42,
+    keep: float = KEEP,
 ) -> DataFrame:
     """The sampled rows of ``docs`` with one more column, ``name``: tokens, topic and probability.
 
-    ``targets`` gives shares for any of "source", "lang" and "topic"; categories that it
+    About ``keep`` of all tokens stay.  ``targets`` gives shares for any of "source", "lang" and "topic"; categories that it
     leaves out get none.  Without it, shares found are tempered.  A null source or
     language is a category of its own.  Documents without words are kept, as they
     change no share.  Rows with equal id and text are drawn together; an empty table stays empty.
@@ -131,7 +149,7 @@ def mix(
         cells.append(category)
         asked = np.array([(targets or {}).get(key, {}).get(n, 0.0) for n in names])
         shares.append(asked / asked.sum() if asked.any() else _tempered(tokens, category, temper))
-    table["probability"] = rake(tokens, np.array(cells).T, shares)
+    table["probability"] = rake(tokens, np.array(cells).T, shares, keep)
     found = docs.sparkSession.createDataFrame(table[[*DIMENSIONS, "probability"]].rename(columns=lambda c: f"{name}_{c}"))
     joined = marked.join(F.broadcast(found), [keys[k] == found[f"{name}_{k}"] for k in DIMENSIONS], "left")
     chance = F.when(own["tokens"] == 0, 1.0).otherwise(F.coalesce(f"{name}_probability", F.lit(0.0)))

@@ -242,6 +242,15 @@ def test_raking_reaches_the_shares():
         np.testing.assert_allclose(np.bincount(cells[:, d], kept) / kept.sum(), share, atol=0.02)
 
 
+def test_a_tiny_category_does_not_shrink_the_others():
+    tokens = np.array([5000.0, 4000, 3000, 1])
+    cells = np.array([[0, 0], [1, 0], [2, 1], [3, 1]])
+    targets = [mixing._tempered(tokens, cells[:, d], 0.85) for d in (0, 1)]
+    part = mixing.rake(tokens, cells, targets)
+    assert abs((part * tokens).sum() / tokens.sum() - mixing.KEEP) < 0.01
+    assert part[3] > 0.99 and part[0] < part[1]
+
+
 def test_mixing_draws_rows_and_keeps_columns(spark):
     df = spark.createDataFrame([(i, f"w{i} text {i % 7}" if i % 50 else None, "big" if i % 4 else None, "en") for i in range(2000)], "id long, text string, source string, lang string")
     found = mixing.mix(df, "id", "text", "source", "lang", targets={"source": {"big": 0.5, "(none)": 0.5}, "lang": {"en": 1.0}})
