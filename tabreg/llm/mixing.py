@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from tabreg.llm.rows import texts
 
 TOPICS, WORD_BINS, TOPIC_SAMPLE = 8, 512, 2000
-#: Categories of a dimension that get a share of their own; the rest share one as "other".
-#: This bounds the table of combinations, whatever the number of sources.
-OWN_SHARES = 200
+#: Tables of combinations up to this size are sent to every executor; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 #: Shares asked for are the shares found to this power: below 1, large ones shrink and small ones grow.
 TEMPER = 0.85
 #: Part of all tokens that is kept.  The smaller it is, the more small categories can reach their shares.
 KEEP = 0.5
-NONE, OTHER = "(none)", "(other)"
+NONE = "(none)"
 DIMENSIONS = ("source", "lang", "topic")
 
 
@@ -130,28 +129,22 @@ def mix(
     marked = docs.withColumn(name, tokens_and_topic(centres, docs[text_col]))
     own = F.col(name)
     keys = {"source": F.coalesce(F.col(source_col).cast("string"), F.lit(NONE)), "lang": F.coalesce(F.col(lang_col).cast("string"), F.lit(NONE)), "topic": own["topic"].cast("string")}
-    listed: dict[str, list[str]] = {}
-    for key, column in (("source", source_col), ("lang", lang_col)):
-        if targets and key in targets:
-            listed[key] = sorted(targets[key])
-        else:
-            sizes = docs.groupBy(keys[key].alias("k")).count().orderBy(F.desc("count"), "k").limit(OWN_SHARES)
-            listed[key] = [r["k"] for r in sizes.collect()]
-        keys[key] = F.when(keys[key].isin(listed[key]), keys[key]).otherwise(OTHER)
     sums = marked.groupBy(*[c.alias(k) for k, c in keys.items()]).agg(F.sum(own["tokens"]).alias("tokens")).where("tokens > 0")
-    table = sums.orderBy(*keys).toPandas()  # at most (OWN_SHARES + 1) ** 2 x topics rows
-    if table.empty:
+    table = sums.toArrow().sort_by([(k, "ascending") for k in DIMENSIONS])  # a row per combination that occurs
+    if not table.num_rows:
         return marked.withColumn(name, own.withField("probability", F.lit(1.0)))
 
-    tokens, cells, shares = table["tokens"].to_numpy(float), [], []
+    tokens, cells, shares = table["tokens"].to_numpy().astype(float), [], []
     for key in DIMENSIONS:
-        names, category = np.unique(table[key].to_numpy(str), return_inverse=True)
+        coded = table[key].combine_chunks().dictionary_encode()
+        category = coded.indices.to_numpy()
         cells.append(category)
-        asked = np.array([(targets or {}).get(key, {}).get(n, 0.0) for n in names])
+        asked = np.array([(targets or {}).get(key, {}).get(n, 0.0) for n in coded.dictionary.to_pylist()])
         shares.append(asked / asked.sum() if asked.any() else _tempered(tokens, category, temper))
-    table["probability"] = rake(tokens, np.array(cells).T, shares, keep)
-    found = docs.sparkSession.createDataFrame(table[[*DIMENSIONS, "probability"]].rename(columns=lambda c: f"{name}_{c}"))
-    joined = marked.join(F.broadcast(found), [keys[k] == found[f"{name}_{k}"] for k in DIMENSIONS], "left")
+    table = table.select(DIMENSIONS).append_column("probability", pa.array(rake(tokens, np.array(cells).T, shares, keep)))
+    found = docs.sparkSession.createDataFrame(table.rename_columns([f"{name}_{c}" for c in table.column_names]))
+    found = F.broadcast(found) if table.num_rows <= BROADCAST_ROWS else found
+    joined = marked.join(found, [keys[k] == F.col(f"{name}_{k}") for k in DIMENSIONS], "left")
     chance = F.when(own["tokens"] == 0, 1.0).otherwise(F.coalesce(f"{name}_probability", F.lit(0.0)))
     draw = F.pmod(F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]), F.lit(1 << 30)) / float(1 << 30)
     return joined.withColumn(name, own.withField("probability", chance)).where(draw < own["probability"]).select(*docs.columns, name)

@@ -251,6 +251,13 @@ def test_a_tiny_category_does_not_shrink_the_others():
     assert part[3] > 0.99 and part[0] < part[1]
 
 
+def test_equal_sources_are_kept_alike_however_many(spark):
+    df = spark.createDataFrame([(i, "same words here", f"s{i % 600}", "en") for i in range(1200)], "id long, text string, source string, lang string")
+    found = mixing.mix(df, "id", "text", "source", "lang", keep=0.8).select("mix.probability").collect()
+    assert 850 < len(found) < 1070
+    assert all(abs(r[0] - 0.8) < 1e-6 for r in found)
+
+
 def test_mixing_draws_rows_and_keeps_columns(spark):
     df = spark.createDataFrame([(i, f"w{i} text {i % 7}" if i % 50 else None, "big" if i % 4 else None, "en") for i in range(2000)], "id long, text string, source string, lang string")
     found = mixing.mix(df, "id", "text", "source", "lang", targets={"source": {"big": 0.5, "(none)": 0.5}, "lang": {"en": 1.0}})
