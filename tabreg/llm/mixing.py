@@ -7,12 +7,13 @@ combination has; a category that is too small gives all it has.  What remains of
 each combination is the probability with which its documents are drawn.
 
 Topics come from the words themselves: documents are assigned to the nearest of a
-few centres, found on a bounded sample.
+few centres, which are the means of all their documents (k-means).
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.rows import texts
+from tabreg.session import new_work_dir, write_table
 
-TOPICS, WORD_BINS, TOPIC_SAMPLE = 8, 512, 2000
+TOPICS, WORD_BINS = 8, 512
+#: Distinct documents among which the first centres are chosen, and most passes over all documents after that.
+CANDIDATES, PASSES = 256, 20
 #: Tables of combinations up to this size are sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 #: Shares asked for are the shares found to this power: below 1, large ones shrink and small ones grow.
@@ -37,28 +41,70 @@ def _word_bins(text: str) -> np.ndarray:
     return np.bincount(codes % WORD_BINS, minlength=WORD_BINS)
 
 
-def fit_topics(docs: DataFrame, id_col: str, text_col: str, topics: int = TOPICS, most: int = TOPIC_SAMPLE, seed: int = 42) -> np.ndarray:
-    """Topic centres (topics x WORD_BINS) from at most ``most`` documents, chosen by a hash of their id."""
-    chosen = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(most)
-    count = F.arrow_udf(_bins_column, "array<long>")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("id", count("text").alias("bins"))
-    found = rows.toArrow().sort_by("id")["bins"].to_pylist()
-    if not found:
-        return np.zeros((1, WORD_BINS))
-    logs = np.log1p(np.array(found, float))
-    rarity = np.log((1 + len(logs)) / (1 + (logs > 0).sum(0))) + 0.1
-    points = logs * rarity
-    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
-    centres = points[np.random.default_rng(seed).choice(len(points), min(topics, len(points)), replace=False)]
-    for _ in range(20):
-        nearest = (points @ centres.T).argmax(1)
-        sums = np.array([points[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centres * rarity
+def _bins_column(column: pa.Array) -> pa.Array:
+    return pa.array([_word_bins(t).astype("<u4").tobytes() for t in texts(column)], pa.binary())
 
 
-def _bins_column(column: pa.Array) -> pa.Array:
-    return pa.array([_word_bins(t) for t in texts(column)], pa.list_(pa.int64()))
+def _logs(column: pa.Array) -> np.ndarray:
+    return np.log1p(np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, WORD_BINS).astype(np.float32))
+
+
+def _unit(points: np.ndarray) -> np.ndarray:
+    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
+
+
+def _total(bins: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all documents of an array that ``measure`` gives for some of them; one array a task comes back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            for low in range(0, batch.num_rows, 2048):
+                total = total + measure(_logs(batch.column(0).slice(low, 2048)))
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_pydict({"total": [total.astype("<f8").tobytes()]})
+
+    found = bins.mapInArrow(run, "total binary").toArrow()["total"].to_pylist()
+    return np.sum([np.frombuffer(t, "<f8") for t in sorted(found)], axis=0)
+
+
+def _first_centres(points: np.ndarray, topics: int) -> np.ndarray:
+    """Up to ``topics`` different points; each in turn is the one that brings the points closest to a centre."""
+    apart = np.maximum(1 - points @ points.T, 0)
+    far, chosen = np.ones(len(points)), []
+    while len(chosen) < topics and far.max() > 1e-6:
+        chosen.append(int(np.minimum(far[:, None], apart).sum(0).argmin()))
+        far = np.minimum(far, apart[:, chosen[-1]])
+    return points[chosen]
+
+
+def fit_topics(docs: DataFrame, text_col: str, topics: int = TOPICS) -> np.ndarray:
+    """Topic centres (at most ``topics`` x WORD_BINS) of all documents with words; fewer where fewer differ."""
+    count = F.arrow_udf(_bins_column, "binary")
+    bins = write_table(docs.select(count(F.col(text_col)).alias("bins")), f"{new_work_dir(docs.sparkSession, 'topics')}/bins")
+    bins = bins.where(F.col("bins") != F.lit(bytes(4 * WORD_BINS)))
+    code = F.xxhash64("bins")
+    codes = [r[0] for r in bins.select(code.alias("code")).distinct().orderBy("code").limit(CANDIDATES).collect()]
+    if not codes:
+        return np.zeros((1, WORD_BINS))
+    candidates = bins.where(code <= codes[-1]).groupBy(code.alias("code")).agg(F.min("bins").alias("bins")).toArrow().sort_by("code")["bins"]
+    held = _total(bins, lambda logs: np.append((logs > 0).sum(0), len(logs)))
+    rarity = (np.log((1 + held[-1]) / (1 + held[:-1])) + 0.1).astype(np.float32)
+    centres = _first_centres(_unit(_logs(candidates) * rarity), topics)
+    for _ in range(PASSES):
+
+        def sums(logs: np.ndarray, centres: np.ndarray = centres) -> np.ndarray:
+            points = _unit(logs * rarity)
+            nearest = (points @ centres.T).argmax(1)
+            return (np.eye(len(centres), dtype=np.float32)[nearest].T @ points).astype(float).ravel()
+
+        found = _total(bins, sums).reshape(centres.shape)
+        moved = np.where(found.any(1, keepdims=True), _unit(found), centres).astype(np.float32)
+        done = np.abs(moved - centres).max() < 1e-3
+        centres = moved
+        if done:
+            break
+    return (centres * rarity).astype(float)
 
 
 def tokens_and_topic(centres: np.ndarray, text: Column | str) -> Column:
@@ -125,7 +171,7 @@ def mix(
     language is a category of its own.  Documents without words are kept, as they
     change no share.  Rows with equal id and text are drawn together; an empty table stays empty.
     """
-    centres = fit_topics(docs, id_col, text_col)
+    centres = fit_topics(docs, text_col)
     marked = docs.withColumn(name, tokens_and_topic(centres, docs[text_col]))
     own = F.col(name)
     keys = {"source": F.coalesce(F.col(source_col).cast("string"), F.lit(NONE)), "lang": F.coalesce(F.col(lang_col).cast("string"), F.lit(NONE)), "topic": own["topic"].cast("string")}

@@ -251,6 +251,17 @@ def test_a_tiny_category_does_not_shrink_the_others():
     assert part[3] > 0.99 and part[0] < part[1]
 
 
+def test_topics_are_told_apart_where_half_of_the_rows_are_copies(spark):
+    rng = random.Random(4)
+    groups = [[f"{a}{b}" for b in range(40)] for a in "abcd"]
+    found = [(i, " ".join(rng.choices(groups[i % 4], k=60)), i % 4) for i in range(400)]
+    copies = [(1000 + i, found[0][1], 0) for i in range(400)]
+    df = spark.createDataFrame(found + copies, "id long, text string, words int").repartition(4)
+    centres = mixing.fit_topics(df, "text", 4)
+    topics = df.select("words", mixing.tokens_and_topic(centres, df["text"])["topic"].alias("topic")).distinct().collect()
+    assert len(topics) == 4 and len({r["topic"] for r in topics}) == 4
+
+
 def test_equal_sources_are_kept_alike_however_many(spark):
     df = spark.createDataFrame([(i, "same words here", f"s{i % 600}", "en") for i in range(1200)], "id long, text string, source string, lang string")
     found = mixing.mix(df, "id", "text", "source", "lang", keep=0.8).select("mix.probability").collect()
