@@ -1,8 +1,9 @@
 """The text operators applied to the tables of a data folder.
 
 Each function takes the session and a folder with ``documents.parquet``,
-``labels.parquet`` and ``pages.parquet``, and returns a row for every document or page
-(the search returns the best matches of its queries).
+``labels.parquet``, ``pages.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``, and returns
+a row for every document, page or vector (the search returns the best matches of its queries, the
+audit of filters a row for every step of every order).
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm import html_text, licenses, mixing, packing, repetition, search, simhash, toxicity, unigram_count, url_filter
+from tabreg.llm import clustering, decontamination, filter_audit, html_text, licenses, mixing, packing, repetition, search, simhash
+from tabreg.llm import toxicity, unigram_count, url_filter
 from tabreg.sources.tables import read_table
 
 #: Words of a shingle and most differing bits for near-duplicates.
@@ -107,3 +109,24 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents most related to each document whose id is divisible by 20."""
     docs = documents(spark, data_dir)
     return search.similar_documents(docs, docs.where("doc_id % 20 = 0"), "doc_id", "text")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with its distance and the inertia."""
+    return clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per language."""
+    return filter_audit.audit_filters(documents(spark, data_dir), read_table(spark, data_dir, "labels"), "doc_id", "text", "lang")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark's items, and in which."""
+    items = read_table(spark, data_dir, "benchmark")
+    found = decontamination.find_passages(documents(spark, data_dir), "doc_id", "text", items, "item_id", "text")
+    n_hit = F.size("hit_words").cast("long")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
