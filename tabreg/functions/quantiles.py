@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
@@ -200,14 +202,21 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], accu
 PAIRS_PER_TASK = 1_000_000
 
 
-def grouped_medians(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``group`` (mean of the two middle values for an even count).
+def _position(q: float) -> tuple[Column, Column, Column]:
+    """Ranks around position ``q * (count - 1)`` of the sorted values, and the way from one to the other."""
+    at = F.lit(q) * (F.col("_n") - 1)
+    return F.floor(at), F.ceil(at), at - F.floor(at)
+
+
+def grouped_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group``, interpolated linearly at position ``q * (count - 1)``.
 
     Values are first counted per ``(group, value)`` with a map-side partial
     aggregate, so a hot group is spread over many tasks by value.  Each pair
     then gets the range of ranks it covers: by range partitions on ``(group, value)`` whose
-    per-partition counts give offsets, so no task holds a whole large group.  The median picks the
-    pairs covering the middle ranks.  Output: ``group, median``.
+    per-partition counts give offsets, so no task holds a whole large group.  Each quantile picks the
+    pairs covering the ranks around it.  Null and NaN values don't count; a null group is a
+    group.  Output: ``group, quantiles`` (an array in the order of ``probs``).
     """
     from tabreg.session import checkpoint_root
 
@@ -234,15 +243,25 @@ def grouped_medians(df: DataFrame, group: str, value: str) -> DataFrame:
         .select("_g", "_v", "_w", "_end")
     )
     totals = counts.groupBy(F.col("_g").alias("_tg")).agg(F.sum("_w").alias("_n"))
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
     start = F.col("_end") - F.col("_w")
 
     def covers(r):
         return (start <= r) & (r < F.col("_end"))
 
-    picked = ranked.join(totals, ranked["_g"].eqNullSafe(totals["_tg"])).where(covers(lo) | covers(hi))
-    middle = picked.groupBy("_g").agg(
-        F.max(F.when(covers(lo), F.col("_v"))).alias("_a"), F.max(F.when(covers(hi), F.col("_v"))).alias("_b")
+    around = [_position(q) for q in probs]
+    wanted = reduce(or_, [covers(lo) | covers(hi) for lo, hi, _ in around])
+    picked = ranked.join(totals, ranked["_g"].eqNullSafe(totals["_tg"])).where(wanted)
+    ends = picked.groupBy("_g").agg(
+        F.first("_n").alias("_n"),
+        *[F.max(F.when(covers(r), F.col("_v"))).alias(f"_{name}{i}") for i, (lo, hi, _) in enumerate(around) for name, r in (("a", lo), ("b", hi))],
     )
-    return middle.select(F.col("_g").alias(group), ((F.col("_a") + F.col("_b")) / 2).alias("median"))
+    between = []
+    for i, (_, _, part) in enumerate(around):
+        a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
+        between.append(F.when(a == b, a).when(part == 0.5, (a + b) / 2).otherwise(a + (b - a) * part))
+    return ends.select(F.col("_g").alias(group), F.array(*between).alias("quantiles"))
+
+
+def grouped_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values for an even count)."""
+    return grouped_quantiles(df, group, value, [0.5]).select(group, F.col("quantiles")[0].alias("median"))

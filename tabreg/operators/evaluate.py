@@ -156,3 +156,32 @@ def price_gap_by_group(
         F.avg(F.abs(gap)).alias("mean_abs_gap"),
         F.avg(ratio).alias("mean_ratio"),
     )
+
+
+def log_errors(predictions: DataFrame) -> DataFrame:
+    """``error``: by how much ``ln(1 + actual)`` exceeds ``ln(1 + prediction)``, both raised to 0 at least."""
+    a, p = F.log1p(clip_at_zero("actual")), F.log1p(clip_at_zero("prediction"))
+    return predictions.select((a - p).alias("error"))
+
+
+def price_ranges(scored: DataFrame, low_error: float, high_error: float, key: str = "listing_id") -> DataFrame:
+    """Each predicted price with the range between two log errors around it, raised to 0 at least."""
+    ends = {"low_price": low_error, "high_price": high_error}
+    one = F.lit(1.0) + F.col("predicted_price")
+    return scored.select(key, "predicted_price", *[clip_at_zero(one * F.exp(F.lit(e)) - 1).alias(name) for name, e in ends.items()])
+
+
+def score_review(scored: DataFrame, outcomes: DataFrame, listings: DataFrame, key: str = "listing_id") -> DataFrame:
+    """Per month of sale: how well scores, and asking prices, met the prices that listings then fetched.
+
+    ``outcomes`` has one row per listing.  Only scored listings that were sold for a known price count.
+    """
+    sold = outcomes.where("sold_at IS NOT NULL AND SalePrice IS NOT NULL").select(key, "sold_at", F.col("SalePrice").alias("_paid"))
+    joined = scored.select(key, "predicted_price").join(sold, key).join(listings.select(key, "AskingPrice"), key)
+    paid, predicted, asked = (F.log1p(clip_at_zero(c)) for c in ("_paid", "predicted_price", "AskingPrice"))
+    return joined.groupBy(F.trunc(F.to_date("sold_at"), "month").alias("sold_month")).agg(
+        F.count(F.lit(1)).alias("n_sold"),
+        F.sqrt(F.avg(F.pow(predicted - paid, 2))).alias("rmsle"),
+        F.sqrt(F.avg(F.pow(asked - paid, 2))).alias("asking_rmsle"),
+        F.avg(predicted - paid).alias("mean_log_error"),
+    )

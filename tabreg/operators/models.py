@@ -13,7 +13,8 @@ error (variance) splits, all features tried at every split.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -42,6 +43,15 @@ class LinearFit:
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         return df.withColumn(output, self.prediction())
 
+    def save(self, path: str, spark: SparkSession) -> None:
+        """Write the fit as one JSON row, whose decimal numbers read back as the same doubles."""
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "state string").coalesce(1).write.mode("overwrite").json(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearFit":
+        state = json.loads(spark.read.json(path).first()["state"])
+        return cls(tuple(state["features"]), state["intercept"], tuple(state["coefficients"]), state["n_rows"])
+
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         rows = [("intercept", float(self.intercept))] + [(c, float(b)) for c, b in zip(self.features, self.coefficients)]
         return spark.createDataFrame(rows, "term string, coefficient double")
@@ -89,7 +99,7 @@ class ForestParams:
     # Rows in each training partition.  The partitions follow from the data alone, so the
     # same rows give the same forest on any cluster; fewer rows mean more parallel tasks
     # and more histograms to move.
-    rows_per_partition: int = 20_000
+    rows_per_partition: int = 25_000
 
 
 def _megabytes(text: str | None) -> int | None:

@@ -81,9 +81,9 @@ def _rule_rows(spark: SparkSession, checks: list[tuple[str, int, bool, str]], st
     return spark.createDataFrame([(r, int(o), bool(p)) for r, o, p, _ in checks], "rule string, observed bigint, passed boolean")
 
 
-def _entry_checks(df: DataFrame, target: str, min_rows: int, min_cols: int, n_rows: int):
+def _entry_checks(df: DataFrame, target: str, min_rows: int, min_cols: int, n_rows: int, n_cols: int | None = None):
     has_target = 1 if target in df.columns else 0
-    n_cols = len(df.columns)
+    n_cols = len(df.columns) if n_cols is None else n_cols
     return [
         ("has_target", has_target, has_target == 1, f"target column '{target}' not found"),
         ("min_rows", n_rows, n_rows > min_rows, f"need more than {min_rows} rows"),
@@ -103,9 +103,11 @@ def validate_dataset(df: DataFrame, target: str = "SalePrice", min_rows: int = 1
 STOP_RULES = ("has_target", "min_rows", "min_columns", "key_unique")
 
 
-def validate_sales(df: DataFrame, spec: FeatureSpec, min_rows: int = 1000, min_cols: int = 10, strict: bool = False) -> DataFrame:
+def validate_sales(df: DataFrame, spec: FeatureSpec, min_rows: int = 1000, min_cols: int = 10, strict: bool = False, n_cols: int | None = None) -> DataFrame:
     """Entry rules of a modelling run over the current table.
 
+    ``n_cols`` is the column count to judge where ``df`` holds only some of the table's columns.
+
     Adds ``key_unique`` (rows whose key is null or repeated) and
     ``target_complete`` (rows with a null target) to the three entry rules.
     All counts come from one grouped aggregate over the key.  In strict mode a
@@ -123,7 +125,7 @@ def validate_sales(df: DataFrame, spec: FeatureSpec, min_rows: int = 1000, min_c
     if spec.target in df.columns:
         outer.append(F.coalesce(F.sum("_nt"), F.lit(0)).alias("null_targets"))
     row = per_key.agg(*outer).first()
-    checks = _entry_checks(df, spec.target, min_rows, min_cols, row["n_rows"])
+    checks = _entry_checks(df, spec.target, min_rows, min_cols, row["n_rows"], n_cols)
     checks.append(("key_unique", row["bad_keys"], row["bad_keys"] == 0, f"key '{spec.key}' is null or repeated"))
     null_targets = row["null_targets"] if spec.target in df.columns else row["n_rows"]
     checks.append(("target_complete", null_targets, null_targets == 0, f"target '{spec.target}' has missing values"))

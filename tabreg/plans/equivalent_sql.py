@@ -537,3 +537,62 @@ FROM texts"""
 
 
 CSV_SCAN = "WITH " + FEED_FIELDS + "\nUNION ALL\n".join(_scan_type(i, c) for i, (c, _) in enumerate(FEED_COLUMNS))
+
+
+def _name(c: str) -> str:
+    """Normal form of a name: NFC, white space trimmed and collapsed, lower case."""
+    return f"lower(regexp_replace(trim(nfc_normalize({c})), '\\s+', ' ', 'g'))"
+
+
+SUSPECT_PRICES = CURRENT + f""",
+logs AS (SELECT Id, Neighborhood, SalePrice, {_name("Neighborhood")} AS name, ln(1 + greatest(SalePrice, 0)) AS x FROM priced),
+quartiles AS (SELECT name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM logs GROUP BY name),
+fenced AS (
+  SELECT Id, Neighborhood, SalePrice, x, q1 - 3 * (q3 - q1) AS low_fence, q3 + 3 * (q3 - q1) AS high_fence
+  FROM logs JOIN quartiles USING (name)
+)
+SELECT Id, Neighborhood, SalePrice, CASE WHEN x < low_fence THEN 'low' ELSE 'high' END AS side, low_fence, high_fence
+FROM fenced WHERE x < low_fence - 1e-9 OR x > high_fence + 1e-9
+"""
+
+
+def _spelled(c: str) -> str:
+    """CTE ``spelled_<c>(name, spelling, known)``: the most frequent value of each name, sales before listings."""
+    return f"""spelled_{c} AS (
+  SELECT name, first(value ORDER BY sold DESC, CASE WHEN sold = 0 THEN listed ELSE 0 END DESC, value) AS spelling, max(sold) > 0 AS known
+  FROM (SELECT value, {_name("value")} AS name, count(*) FILTER (WHERE is_sale) AS sold, count(*) FILTER (WHERE NOT is_sale) AS listed
+        FROM (SELECT {c} AS value, true AS is_sale FROM priced UNION ALL SELECT {c}, false FROM new_listings)
+        WHERE value IS NOT NULL GROUP BY value)
+  GROUP BY name
+)"""
+
+
+HARMONISE_NAMES = CURRENT + f""",
+{_spelled("Neighborhood")},
+{_spelled("HouseStyle")}
+SELECT l.listing_id, n.spelling AS Neighborhood, h.spelling AS HouseStyle, coalesce(n.known, true) AND coalesce(h.known, true) AS known
+FROM new_listings l
+LEFT JOIN spelled_Neighborhood n ON n.name = {_name("l.Neighborhood")}
+LEFT JOIN spelled_HouseStyle h ON h.name = {_name("l.HouseStyle")}
+"""
+
+# Every sale of a listing's neighbourhood and style is ranked; the job reaches the same five without comparing them all.
+COMPARABLE_SALES = FITTED + f""",
+homes AS (
+  SELECT f.Id, f.GrLivArea AS liv, f.TotalBsmtSF AS bsmt, {_name("f.Neighborhood")} AS nb, {_name("f.HouseStyle")} AS hs,
+         p.YrSold, p.MoSold, p.SalePrice
+  FROM filled f JOIN priced p ON f.Id = p.Id
+),
+asked AS (
+  SELECT listing_id, coalesce(GrLivArea, m_liv) AS liv, coalesce(TotalBsmtSF, m_bsmt) AS bsmt,
+         {_name("coalesce(Neighborhood, m_nb)")} AS nb, {_name("coalesce(HouseStyle, m_hs)")} AS hs
+  FROM new_listings, medians, modes
+),
+pairs AS (
+  SELECT a.listing_id, h.Id, abs(a.liv - h.liv) + abs(a.bsmt - h.bsmt) AS distance, h.SalePrice, h.YrSold, h.MoSold
+  FROM asked a JOIN homes h ON a.nb = h.nb AND a.hs = h.hs
+)
+SELECT listing_id, CAST(rank AS INTEGER) AS rank, Id, distance, SalePrice
+FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY distance, YrSold DESC, MoSold DESC, Id) AS rank FROM pairs)
+WHERE rank <= 5
+"""

@@ -1,7 +1,8 @@
 """Batch jobs over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the tables as ``<name>.parquet``: ``sale_records`` (the sale
-feed as received) and ``new_listings`` (houses to price).  Jobs that persist
+feed as received), ``new_listings`` (houses to price) and ``listing_outcomes`` (what
+became of them).  Jobs that persist
 tables write them to a fresh folder below the session's checkpoint folder and
 return the table read back.
 """
@@ -12,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.quantiles import approx_quantiles
+from tabreg.operators import comparables as cp
 from tabreg.operators import evaluate as ev
+from tabreg.operators import feature_search as fs
+from tabreg.operators import names as nm
 from tabreg.operators import prepare as pp
 from tabreg.operators import profile as pr
 from tabreg.operators import sales as sl
@@ -20,8 +24,9 @@ from tabreg.operators import schema as sc
 from tabreg.operators.models import fit_forest, forest_predictions, fit_linear
 from tabreg.operators.split import train_test_split as split_rows
 from tabreg.plans import pipeline as pl
+from tabreg.plans.fitted import FittedRun
 from tabreg.session import new_work_dir, table_path, write_table
-from tabreg.sources.tables import new_listings, sale_records
+from tabreg.sources.tables import listing_outcomes, new_listings, sale_records
 from tabreg.spec import FOREST, LINEAR, SALES_SPEC, FeatureSpec
 
 SPEC = SALES_SPEC
@@ -105,7 +110,8 @@ def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry rules of the modelling run over the current sales."""
-    return sc.validate_sales(_current_view(spark, data_dir), SPEC)
+    n_cols = len(sale_records(spark, data_dir).columns)
+    return sc.validate_sales(_current_view(spark, data_dir, [SPEC.key, SPEC.target]), SPEC, n_cols=n_cols)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,6 +442,82 @@ def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, table_path(run.out_dir, "scored_listings"))
 
 
+def price_from_stored_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store a run, then price the listings with both models read back from its folder."""
+    run = _run(spark, data_dir, "price_from_stored_run")
+    stored = table_path(run.out_dir, "fitted")
+    run.fitted.save(stored)
+    prices, quarantined = FittedRun.load(spark, stored).price(new_listings(spark, data_dir))
+    write_table(quarantined, table_path(run.out_dir, "listing_quarantine"))
+    return write_table(prices, table_path(run.out_dir, "priced_listings"))
+
+
+def listing_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price ranges of the listings that would have held for nine in ten test sales."""
+    run = _run(spark, data_dir, "listing_price_ranges")
+    return pl.price_listing_ranges(run, new_listings(spark, data_dir))
+
+
+def listing_score_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of sale: listing scores and asking prices against the prices then paid."""
+    run = _run(spark, data_dir, "listing_score_review")
+    listings = new_listings(spark, data_dir)
+    scored, _ = pl.score_listings(run, listings)
+    outcomes = sl.current_sales(listing_outcomes(spark, data_dir), "listing_id")
+    return ev.score_review(scored, outcomes, listings)
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five priced sales most like each listing: same neighbourhood and style, nearest in the two areas."""
+    out = new_work_dir(spark, "comparable_sales")
+    when = ["YrSold", "MoSold"]
+    current = _current_view(spark, data_dir, [*MODEL_COLUMNS, *when])
+    priced = write_table(sl.priced_sales(current, SPEC.target), table_path(out, "priced_sales"))
+    fills = pp.fit_preparation(priced, SPEC)
+    sales, listings = fills.fill(priced, [SPEC.key, SPEC.target, *when]), fills.fill(new_listings(spark, data_dir), ["listing_id"])
+    groups = [f"{c}_name" for c in SPEC.categorical]
+    for c, name in zip(SPEC.categorical, groups):
+        sales, listings = nm.with_normal_form(sales, c, name), nm.with_normal_form(listings, c, name)
+    order = [F.desc_nulls_last("YrSold"), F.desc_nulls_last("MoSold"), F.asc(SPEC.key)]
+    found = cp.nearest_rows(sales, listings, "listing_id", groups, SPEC.continuous, 5, order)
+    return found.select("listing_id", "rank", SPEC.key, "distance", SPEC.target)
+
+
+# ----- names, suspect prices and the choice of features --------------------------
+
+
+def harmonise_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spelling per neighbourhood and style; writes the priced sales and the listings with it."""
+    out = new_work_dir(spark, "harmonise_names")
+    priced = write_table(sl.priced_sales(_current_view(spark, data_dir), SPEC.target), table_path(out, "received"))
+    sales, listings = nm.harmonise_names(priced, new_listings(spark, data_dir), list(SPEC.categorical))
+    write_table(sales, table_path(out, "priced_sales"))
+    return write_table(listings, table_path(out, "new_listings")).select("listing_id", *SPEC.categorical, "known")
+
+
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced sales far out of line with their neighbourhood."""
+    return nm.suspect_prices(_priced(spark, data_dir, "suspect_prices"))
+
+
+def forward_feature_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that together explain price best, in the order they are worth adding."""
+    out = new_work_dir(spark, "forward_feature_search")
+    roles = [(name, role) for _, name, role in sc.column_roles(sale_records(spark, data_dir), SPEC) if role in (sc.CONTINUOUS, sc.CATEGORICAL)]
+    spec = SPEC.with_features([c for c, r in roles if r == sc.CONTINUOUS], [c for c, r in roles if r == sc.CATEGORICAL])
+    current = _current_view(spark, data_dir, [SPEC.key, *spec.features, SPEC.target])
+    priced = write_table(sl.priced_sales(current, SPEC.target), table_path(out, "priced_sales"))
+    return pl.forward_feature_search(priced, spec, [c for c, _ in roles])
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's sales would have been priced by models that knew only the years before."""
+    out = new_work_dir(spark, "yearly_backtest")
+    current = _current_view(spark, data_dir, [*MODEL_COLUMNS, "YrSold"])
+    priced = write_table(sl.priced_sales(current, SPEC.target), table_path(out, "priced_sales"))
+    return pl.yearly_backtest(priced, out, SPEC)
+
+
 # ----- monitoring reports --------------------------------------------------------
 
 
@@ -447,7 +529,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per neighbourhood of the current sales: corrected sales and how their price moved."""
     records = sale_records(spark, data_dir)
-    return sl.price_changes_by_group(sl.sale_corrections_log(records), _current_view(spark, data_dir), SPEC.key, "Neighborhood")
+    return sl.price_changes_by_group(sl.sale_corrections_log(records), _current_view(spark, data_dir, [SPEC.key, "Neighborhood"]), SPEC.key, "Neighborhood")
 
 
 def listing_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:

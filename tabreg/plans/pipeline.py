@@ -9,20 +9,24 @@ raw feed, and the fitting passes scan a compact columnar table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.numeric import clip_at_zero
+from tabreg.functions.quantiles import interpolated_quantiles
 from tabreg.operators import evaluate as ev
 from tabreg.operators import profile as pr
+from tabreg.operators.feature_search import comoments, forward_steps
 from tabreg.operators.models import ForestParams, LinearFit, fit_forest, fit_linear, predict
 from tabreg.operators.prepare import PreparationModel, fit_preparation
 from tabreg.operators.sales import conflicting_rows, current_rows, latest_versions, priced_sales, target_quarantine
 from tabreg.operators.schema import choose_features, validate_sales
 from tabreg.operators.split import train_test_split
+from tabreg.plans.fitted import FittedRun
 from tabreg.session import new_work_dir, table_path, write_table
 from tabreg.spec import FOREST, LINEAR, SALES_SPEC, FeatureSpec
 
@@ -34,20 +38,26 @@ class CurrentSales:
 
 
 def build_current_sales(
-    records: DataFrame, out_dir: str, key: str = "Id", time_col: str = "received_at", conflicts: bool = True
+    records: DataFrame,
+    out_dir: str,
+    key: str = "Id",
+    time_col: str = "received_at",
+    conflicts: bool = True,
+    keep: list[str] | None = None,
 ) -> CurrentSales:
     """Write the current sales table (and, if asked, the conflicts table) of a feed to ``out_dir``.
 
-    With both outputs the per-key state is computed once and kept (memory,
-    then local disk) for the two writes; a lost block is recomputed from the feed.
+    ``keep`` names the columns of the current table (all by default); conflicts
+    always have all.  With both outputs the per-key state is computed once and kept
+    (memory, then local disk) for the two writes; a lost block is recomputed from the feed.
     """
-    state = latest_versions(records, key, time_col)
+    state = latest_versions(records, key, time_col, keep)
     if not conflicts:
-        current = write_table(current_rows(state, records.columns, key, time_col), table_path(out_dir, "current_sales"))
+        current = write_table(current_rows(state, keep or records.columns, key, time_col), table_path(out_dir, "current_sales"))
         return CurrentSales(current, None)
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = write_table(current_rows(state, records.columns, key, time_col), table_path(out_dir, "current_sales"))
+        current = write_table(current_rows(state, keep or records.columns, key, time_col), table_path(out_dir, "current_sales"))
         tied = write_table(conflicting_rows(records, state, key, time_col), table_path(out_dir, "sale_conflicts"))
     finally:
         state.unpersist()
@@ -125,7 +135,6 @@ class PriceRun:
     spec: FeatureSpec
     out_dir: str
     current: DataFrame
-    conflicts: DataFrame
     priced: DataFrame
     quarantine: DataFrame
     prepared: PreparedSplit
@@ -148,6 +157,11 @@ class PriceRun:
     def winner(self) -> str:
         return self.board_rows[0]["model"]
 
+    @property
+    def fitted(self) -> FittedRun:
+        """What later sessions need for pricing; save it to keep it."""
+        return FittedRun(self.prepared.preparation, self.models, self.winner)
+
 
 def fit_models(train: DataFrame, spec: FeatureSpec, forest_params: ForestParams | None = None) -> dict:
     linear = fit_linear(train, spec.matrix, spec.target)
@@ -164,15 +178,20 @@ def run_price_model(
     test_size: float = 0.2,
     seed: int = 42,
 ) -> PriceRun:
-    """Current sales, validate, quarantine missing targets, prepare, split, fit both models, score, rank."""
+    """Current sales, validate, quarantine missing targets, prepare, split, fit both models, score, rank.
+
+    Only the key, the time of receipt, the features and the target of a sale are
+    carried along; all its columns still decide which version is current.
+    """
     out_dir = out_dir or new_work_dir(spark, "price_model_run")
     if not spec.continuous or not spec.categorical:
         spec = choose_features(records, spec)
-    cs = build_current_sales(records, out_dir, spec.key)
-    validate_sales(cs.current, spec, strict=True)
+    needed = {spec.key, "received_at", *spec.features, spec.target}
+    columns = [c for c in records.columns if c in needed]
+    cs = build_current_sales(records, out_dir, spec.key, conflicts=False, keep=columns)
+    validate_sales(cs.current, spec, strict=True, n_cols=len(records.columns))
     ps = split_priced(cs.current, out_dir, spec)
     prepared, _ = prepare_and_split(ps.priced, out_dir, spec, test_size, seed)
-    prepared.preparation.save(table_path(out_dir, "preparation"))
     train = prepared.table.where(~F.col("is_test"))
     test = prepared.table.where("is_test")
     models = fit_models(train, spec, forest_params)
@@ -188,7 +207,7 @@ def run_price_model(
             ev.feature_importance(spark, models[FOREST], list(spec.matrix)), table_path(out_dir, "feature_importance")
         )
     return PriceRun(
-        spec, out_dir, cs.current, cs.conflicts, ps.priced, ps.quarantine, prepared, models, predictions, scores, board, importances, board_rows
+        spec, out_dir, cs.current, ps.priced, ps.quarantine, prepared, models, predictions, scores, board, importances, board_rows
     )
 
 
@@ -243,3 +262,63 @@ def linear_on_all(priced: DataFrame, spec: FeatureSpec = SALES_SPEC) -> tuple[Pr
     preparation = fit_preparation(priced, spec)
     prepared = preparation.transform(priced, [spec.key, spec.target], on_unseen="error")
     return preparation, fit_linear(prepared, spec.matrix, spec.target), prepared
+
+
+_BACKTEST = "test_year bigint, n_train bigint, n_test bigint, n_unseen bigint, linear_rmsle double, forest_rmsle double"
+
+
+def yearly_backtest(
+    priced: DataFrame,
+    out_dir: str,
+    spec: FeatureSpec = SALES_SPEC,
+    year: str = "YrSold",
+    forest_params: ForestParams | None = None,
+    side_by_side: int = 4,
+) -> DataFrame:
+    """How well models that know only earlier years would have priced each year's sales.
+
+    For every year but the first, preparation and both models are fitted on the sales of all earlier
+    years alone.  Sales with a category that none of those has are counted but not scored.  The
+    predictions of a year are written to ``<out_dir>/<year>``.  Sales without a year take no part.
+    Years don't depend on each other, so ``side_by_side`` of them are fitted at a time.
+    """
+    spark = priced.sparkSession
+    years = sorted(r[0] for r in priced.select(year).where(F.col(year).isNotNull()).distinct().collect())
+
+    def score(tested: int) -> tuple:
+        earlier = priced.where(F.col(year) < tested)
+        preparation = fit_preparation(earlier, spec)
+        columns = [spec.key, spec.target]
+        train = write_table(preparation.transform(earlier, columns), table_path(out_dir, f"{tested}/train"))
+        test, unseen = preparation.transform(priced.where(F.col(year) == tested), columns, on_unseen="quarantine")
+        predictions = ev.predict_clipped(fit_models(train, spec, forest_params), test, spec.matrix, spec.key, spec.target)
+        predictions = write_table(predictions, table_path(out_dir, f"{tested}/predictions"))
+        scores = {r["model"]: r for r in predictions.groupBy("model").agg(F.count(F.lit(1)).alias("n"), ev.rmsle_expr(places=None).alias("rmsle")).collect()}
+        n_test = scores[LINEAR]["n"] if scores else 0
+        return tested, train.count(), n_test, unseen.count(), *[scores[m]["rmsle"] if scores else None for m in (LINEAR, FOREST)]
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        rows = list(pool.map(inheritable_thread_target(spark)(score), years[1:]))
+    return spark.createDataFrame(rows, _BACKTEST)
+
+
+def price_listing_ranges(run: PriceRun, listings: DataFrame, share: float = 0.9) -> DataFrame:
+    """Prices of listings by the winning model, in ranges that held ``share`` of the test sales."""
+    errors = ev.log_errors(run.predictions.where(F.col("model") == run.winner))
+    outside = (1 - share) / 2
+    low, high = interpolated_quantiles(errors, ["error"], [round(outside, 12), round(1 - outside, 12)])["error"]
+    scored, _ = score_listings(run, listings)
+    return ev.price_ranges(scored, low, high)
+
+
+def forward_feature_search(priced: DataFrame, spec: FeatureSpec, columns: list[str], most: int = 10) -> DataFrame:
+    """``(step, column, r2)`` of a forward search among ``spec``'s features, with ties in the order of ``columns``.
+
+    Features are prepared as for the models; those without any value are no candidates.
+    """
+    preparation = fit_preparation(priced, spec)
+    n_rows = priced.count()
+    held = [c for c in columns if preparation.n_filled[c] < n_rows]
+    prepared = preparation.transform(priced, [spec.target])
+    matrix = comoments(prepared, [*[f"{c}_scaled" if c in spec.continuous else f"{c}_encoded" for c in held], spec.target])
+    return priced.sparkSession.createDataFrame(forward_steps(matrix, held, most), "step int, column string, r2 double")

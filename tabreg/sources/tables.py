@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 SALE_RECORDS = "sale_records"
 NEW_LISTINGS = "new_listings"
 FEED_LINES = "feed_lines"
+LISTING_OUTCOMES = "listing_outcomes"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +29,7 @@ def new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_LINES)
+
+
+def listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LISTING_OUTCOMES)
