@@ -6,9 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from tabreg.operators.sales import current_sales
+from tabreg.operators.sales import current_sales, sale_conflicts
 from tabreg.sources import csv_feed
 from tabreg.streaming import jobs as sj
+from tabreg.streaming.keyed_table import KeyedTable
 
 
 def _write(folder, name, text):
@@ -88,29 +89,38 @@ def _records(spark, rows):
     )
 
 
-def test_current_sales_stream_survives_restarts(spark, tmp_path):
-    # Made-up feed in three drops, out of time order; the job stops after each drop.
+def test_current_sales_table_is_right_after_every_batch_and_restart(spark, tmp_path):
+    # Made-up feed in five drops, out of time order, with ties and repeats within and across drops; the job stops after each.
     drops = [
-        [(1, "2020-02-01 00:00:00", 120), (2, "2020-03-01 00:00:00", 210)],
+        [(1, "2020-02-01 00:00:00", 120), (2, "2020-03-01 00:00:00", 210), (2, "2020-03-01 00:00:00", 210)],
         [(1, "2020-01-01 00:00:00", 100), (2, "2020-03-01 00:00:00", 220), (3, "2020-01-01 00:00:00", None)],
+        [(2, "2020-03-01 00:00:00", 230), (2, "2020-03-01 00:00:00", 210), (1, "2020-02-01 00:00:00", 120)],
         [(3, "2020-01-01 00:00:00", None), (2, "2020-04-01 00:00:00", 230), (4, "2020-01-05 00:00:00", 400)],
+        [(4, "2020-01-05 00:00:00", None), (2, "2020-03-01 00:00:00", 999)],
     ]
-    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    landing, ck = str(tmp_path / "in"), str(tmp_path / "ck")
     schema = _records(spark, drops[0]).schema
+    table = KeyedTable(spark, str(tmp_path / "table"), schema, buckets=3)
     seen = []
     for i, rows in enumerate(drops):
-        _records(spark, rows).write.parquet(f"{landing}/drop={i}")
+        _records(spark, rows).repartition(2).write.parquet(f"{landing}/drop={i}")
         seen += rows
-        q = sj.start_current_sales(sj.parquet_stream(spark, landing, schema, 1), out, ck)
-        q.awaitTermination()
-        streamed, _ = sj.read_current_sales(spark, out, schema.names)
-        assert sorted(streamed.collect()) == sorted(current_sales(_records(spark, seen)).collect())
-        if i == 1:
-            landed = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(landing)
-            _, tied = sj.read_current_sales(spark, out, schema.names, source=landed)
-            assert sorted(r["SalePrice"] for r in tied.collect()) == [210, 220]
-    final = {r["Id"]: r["SalePrice"] for r in streamed.collect()}
-    assert final == {1: 120, 2: 230, 3: None, 4: 400}
+        sj.start_current_sales(sj.parquet_stream(spark, landing, schema, 1), table, ck).awaitTermination()
+        assert sorted(table.current().collect()) == sorted(current_sales(_records(spark, seen)).collect())
+        assert sorted(table.conflicts().collect(), key=str) == sorted(sale_conflicts(_records(spark, seen)).collect(), key=str)
+    assert {r["Id"]: r["SalePrice"] for r in table.current().collect()} == {1: 120, 2: 230, 3: None}
+
+
+def test_a_batch_run_again_replaces_only_its_own_rows(spark, tmp_path):
+    batches = [_records(spark, [(i, "2020-01-01 00:00:00", i) for i in range(20)]), _records(spark, [(3, "2020-01-02 00:00:00", 7)])]
+    table = KeyedTable(spark, str(tmp_path / "table"), batches[0].schema, buckets=4)
+    table.create()
+    for batch_id in (0, 1, 1):
+        table.merge(batches[batch_id], batch_id)
+        table.create()
+    assert {r["Id"]: r["SalePrice"] for r in table.current().collect()} == {i: 7 if i == 3 else i for i in range(20)}
+    # The second batch has one key and rewrites one bucket.
+    assert [name[:6] for name in os.listdir(tmp_path / "table" / "rows" / "batch_id=1") if name[0] not in "._"] == ["bucket"]
 
 
 def test_null_profile_stream_counts_each_row_once(spark, tmp_path):
