@@ -213,8 +213,8 @@ def test_word_ids_equal_those_of_the_whole_text(monkeypatch):
 
 
 def test_search_equals_scoring_everything(docs, rows, monkeypatch):
-    """Each query is the whole text; small blocks and chunks put every limit to use."""
-    for name, value in {"BLOCK_TERMS": 300, "CHUNK_DOCS": 9, "CHUNK_QUERIES": 2, "FREQUENT": 20}.items():
+    """Each query is the whole text; small sets, rounds, chunks and blocks put every limit to use."""
+    for name, value in {"SET_TERMS": 300, "FIRST_DOCS": 12, "CHUNK_DOCS": 9, "CHUNK_QUERIES": 2, "FREQUENT": 20, "BLOCK": 2}.items():
         monkeypatch.setattr(search, name, value)
     own = [(i, t) for i, t in dict(rows).items() if i is not None]
     found = search.similar_documents(docs.where("id IS NOT NULL").dropDuplicates(["id"]), docs.where("id % 5 = 0"), "id", "text", 4)
