@@ -91,10 +91,7 @@ def order_statistics(
             for t in to_collect:
                 targets.remove(t)
             continue
-        ranges = spark.createDataFrame(
-            [(i, t["cid"], float(t["lo"]), float(t["hi"])) for i, t in enumerate(targets)],
-            "tid int, cid int, lo double, hi double",
-        )
+        ranges, numbers = _ranges(spark, targets)
         inside = stacked.join(F.broadcast(ranges), "cid").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
         bucket = F.least(
             F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(buckets)).cast("int"),
@@ -108,7 +105,7 @@ def order_statistics(
         by_target: dict[int, list] = {}
         for row in hist:
             by_target.setdefault(row["tid"], []).append(row)
-        for i, t in enumerate(targets):
+        for i, t in zip(numbers, targets):
             rows = sorted(by_target.get(i, []), key=lambda r: r["b"])
             below = t["below"]
             for row in rows:
@@ -124,11 +121,15 @@ def order_statistics(
     return result
 
 
+def _ranges(spark, targets: list[dict]) -> tuple[DataFrame, list[int]]:
+    """The value ranges to look into, each once however many ranks lie in it, and the range of each target."""
+    numbers: dict[tuple, int] = {}
+    of_target = [numbers.setdefault((t["cid"], float(t["lo"]), float(t["hi"])), len(numbers)) for t in targets]
+    return spark.createDataFrame([(i, *r) for r, i in numbers.items()], "tid int, cid int, lo double, hi double"), of_target
+
+
 def _collect_exact(spark, stacked: DataFrame, targets: list[dict], result: dict) -> None:
-    ranges = spark.createDataFrame(
-        [(i, t["cid"], float(t["lo"]), float(t["hi"])) for i, t in enumerate(targets)],
-        "tid int, cid int, lo double, hi double",
-    )
+    ranges, numbers = _ranges(spark, targets)
     rows = (
         stacked.join(F.broadcast(ranges), "cid")
         .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
@@ -138,7 +139,7 @@ def _collect_exact(spark, stacked: DataFrame, targets: list[dict], result: dict)
     values: dict[int, list[float]] = {}
     for row in rows:
         values.setdefault(row["tid"], []).append(row["v"])
-    for i, t in enumerate(targets):
+    for i, t in zip(numbers, targets):
         vs = sorted(values.get(i, []))
         result[(t["col"], t["rank"])] = vs[t["rank"] - t["below"]]
 
