@@ -6,7 +6,8 @@ article are mostly article, parts of a menu are menu.  As the blocks form a tree
 passed once up and once down it give the exact probability of each block.
 
 The same messages train the model: its weights are moved until the probabilities agree
-with pages whose blocks are labelled.  ``labelled_pages`` has pages written for that.
+with pages whose blocks are labelled.  ``labelled_pages`` has pages written for that,
+in many layouts, as a page may name its parts or leave them to be told by their text.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabreg.llm.labelled_pages import PAGES
+from tabreg.llm.labelled_pages import PAGES, composed_pages
 from tabreg.llm.rows import texts
 
 BLOCKS = frozenset(
@@ -36,12 +37,17 @@ RAW = frozenset("iframe math noembed noframes noscript script style svg template
 #: Elements that end where another of their kind begins, up to the element that holds them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset(["ul", "ol", "menu", "dl", "table", "tbody", "thead", "tfoot", "select"])
-FEATURES, STEPS, RATE, SHRINK = 1 << 12, 300, 0.3, 1e-3
+FEATURES, STEPS, RATE, SHRINK = 1 << 16, 300, 1.0, 1e-3
+#: Where no text of a page is likelier main than not, text at least this likely is; below, the page has none.
+LEAST_LIKELY = 0.01
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-zA-Z/!?][^>]*+(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _LABEL = re.compile(r'data-main="([01])"')
 _PART = re.compile(r"[a-z]+")
+_LINK = re.compile(r"\bhref\b", re.I)
+#: What a sentence can end with, closing quotes and brackets included.
+SENTENCE_ENDS = tuple(".!?:;…。！？\"”»)")
 
 
 class Page:
@@ -68,12 +74,14 @@ class Page:
             at = match.end()
             tag = (match[2] or "").lower()
             if tag == "a":
-                links = 0 if match[1] else 1
+                links = 0 if match[1] else int(_LINK.search(match[3]) is not None)
             elif tag in BREAKS:
                 flush()
             elif tag in RAW and not match[1]:
                 end = re.compile(f"</{tag}[^>]*>", re.I).search(source, at)
                 at = end.end() if end else len(source)
+            elif tag == "html" and (label := _LABEL.search(match[3])):
+                self.label[0] = int(label[1])
             elif tag not in BLOCKS or tag == "html":
                 continue
             elif match[1]:
@@ -103,18 +111,50 @@ class Page:
         flush()
 
     def features(self) -> list[list[int]]:
-        """Hashed features of each block: its tag and names, its parent's tag, the amount of text and of links."""
-        size = [0] * len(self.tag)
+        """Hashed features of each block.
+
+        Its element and names, its parent's element, how much text it has and how much of
+        that is linked, alone and with all blocks inside; whether sentences end there; its
+        part of the page's text; how much text its neighbours have, and whether no block has more.
+        """
+        n = len(self.tag)
+        size, ends = [0] * n, [False] * n
         for block, run in self.runs:
-            size[block] += len(run.strip())
-        found = []
+            shown = run.strip()
+            size[block] += len(shown)
+            ends[block] |= shown.endswith(SENTENCE_ENDS)
+        plain = [max(0, s - k) for s, k in zip(size, self.linked)]
+        whole, linked, within = plain.copy(), self.linked.copy(), [[] for _ in range(n)]
+        for i in range(n - 1, 0, -1):
+            whole[self.parent[i]] += whole[i]
+            linked[self.parent[i]] += linked[i]
+            within[self.parent[i]].append(i)
+        near = [0] * n
+        for row in within:
+            for a, b in zip(row, row[1:]):
+                near[a], near[b] = max(near[a], whole[b]), max(near[b], whole[a])
+        found, most = [], max(plain)
         for i, tag in enumerate(self.tag):
             share = min(3, 4 * self.linked[i] // (size[i] + 1))
-            names = [f"tag {tag}", f"in {self.tag[self.parent[i]]} {tag}", f"size {min(size[i], 1023).bit_length() // 2}", f"links {share}", *(f"name {n}" for n in self.names[i])]
-            found.append([zlib.crc32(n.encode()) % FEATURES for n in names])
+            names = [
+                f"tag {tag}", f"in {self.tag[self.parent[i]]} {tag}", f"size {_level(size[i])} {ends[i]}", f"links {share}",
+                f"whole {_level(whole[i])}", f"whole links {min(3, 4 * linked[i] // (whole[i] + linked[i] + 1))}",
+                f"part {4 * whole[i] // (whole[0] + 1)}", f"near {_level(near[i])}", f"most {plain[i] == most}",
+                *(f"name {name}" for name in self.names[i]),
+            ]
+            found.append([_code(name) for name in names])
         return found
 
 
+def _level(size: int) -> int:
+    return min(size, 1023).bit_length() // 2
+
+
+@functools.lru_cache(1 << 16)
+def _code(name: str) -> int:
+    return zlib.crc32(name.encode()) % FEATURES
+
+
 @dataclass
 class Forest:
     """Blocks of many pages as arrays; ``levels`` has the blocks of each depth below the top."""
@@ -164,9 +204,12 @@ class Forest:
 
 
 @functools.cache
-def trained(pages: tuple[str, ...] = PAGES) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the features and of parent-child states, from pages with ``data-main`` labels (inherited by inner blocks)."""
-    parsed = [Page(p) for p in pages]
+def trained(pages: tuple[str, ...] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the features and of parent-child states, from pages with ``data-main`` labels (inherited by inner blocks).
+
+    Without ``pages``, all those of ``labelled_pages`` are learned from.
+    """
+    parsed = [Page(p) for p in pages or PAGES + composed_pages()]
     forest, label = Forest.of(parsed), np.array([v for p in parsed for v in p.label])
     weights, pair = np.zeros(FEATURES), np.zeros((2, 2))
     inner = np.concatenate(forest.levels)
@@ -184,22 +227,34 @@ def trained(pages: tuple[str, ...] = PAGES) -> tuple[np.ndarray, np.ndarray]:
     return weights, pair
 
 
+def main_runs(pages: list[Page], model: tuple[np.ndarray, np.ndarray]) -> list[list[bool]]:
+    """Which runs of text of each page are main text."""
+    main = np.exp(Forest.of(pages).marginals(*model)[0][:, 1]) if pages else ()
+    found, first = [], 0
+    for page in pages:
+        best = max((main[first + block] for block, run in page.runs if not run.isspace()), default=0.0)
+        least = 0.5 if best > 0.5 else max(best / 2, LEAST_LIKELY)
+        found.append([bool(main[first + block] > least) for block, _ in page.runs])
+        first += len(page.parent)
+    return found
+
+
 def extract(sources: list[str], model: tuple[np.ndarray, np.ndarray]) -> list[str]:
     """Main text of pages: character references decoded, white space inside a block and between blocks one space."""
     pages = [Page(s) for s in sources]
-    if not pages:
-        return []
-    main = Forest.of(pages).marginals(*model)[0][:, 1] > np.log(0.5)
-    found, first = [], 0
-    for page in pages:
-        kept = (html.unescape(run) for block, run in page.runs if main[first + block])
+    found = []
+    for page, chosen in zip(pages, main_runs(pages, model)):
+        kept = (html.unescape(run) for (_, run), main in zip(page.runs, chosen) if main)
         found.append(" ".join(" ".join(kept).split()))
-        first += len(page.parent)
     return found
 
 
 def main_text(source: Column | str, model: tuple[np.ndarray, np.ndarray] | None = None) -> Column:
-    """The main text of a column of HTML; empty for null, empty or purely decorative pages."""
+    """The main text of a column of HTML; empty for null, empty or purely decorative pages.
+
+    A page is read whole, however long; a task holds about a million characters of pages,
+    or one longer page, at a time.
+    """
     used = model or trained()
 
     def apply(column: pa.Array) -> pa.Array:
