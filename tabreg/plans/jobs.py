@@ -500,6 +500,14 @@ def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return nm.suspect_prices(_priced(spark, data_dir, "suspect_prices"))
 
 
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """House prices month by month for like houses, the earliest month being 100; suspect prices are left out."""
+    out = new_work_dir(spark, "price_index")
+    current = _current_view(spark, data_dir, [*MODEL_COLUMNS, "YrSold", "MoSold"])
+    priced = write_table(sl.priced_sales(current, SPEC.target), table_path(out, "priced_sales"))
+    return pl.price_index(priced, SPEC)
+
+
 def forward_feature_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that together explain price best, in the order they are worth adding."""
     out = new_work_dir(spark, "forward_feature_search")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tabreg.functions.numeric import clip_at_zero
 from tabreg.functions.quantiles import interpolated_quantiles
 from tabreg.operators import evaluate as ev
+from tabreg.operators import names as nm
+from tabreg.operators import price_index as px
 from tabreg.operators import profile as pr
 from tabreg.operators.feature_search import comoments, forward_steps
 from tabreg.operators.models import ForestParams, LinearFit, fit_forest, fit_linear, predict
@@ -322,3 +324,23 @@ def forward_feature_search(priced: DataFrame, spec: FeatureSpec, columns: list[s
     prepared = preparation.transform(priced, [spec.target])
     matrix = comoments(prepared, [*[f"{c}_scaled" if c in spec.continuous else f"{c}_encoded" for c in held], spec.target])
     return priced.sparkSession.createDataFrame(forward_steps(matrix, held, most), "step int, column string, r2 double")
+
+
+def price_index(priced: DataFrame, spec: FeatureSpec = SALES_SPEC, year: str = "YrSold", month: str = "MoSold") -> DataFrame:
+    """``(year, month, n_sales, price_index)`` of all sales but those with suspect prices.
+
+    Gaps are filled as for the models, and spellings of one name share its effect.
+    """
+    preparation = fit_preparation(priced, spec)
+    suspect = nm.suspect_prices(priced, spec.key, price=spec.target).select(spec.key)
+    sales = priced.join(suspect, spec.key, "left_anti")
+    sales = sales.select(
+        F.struct(year, month).alias("month"),
+        F.log1p(F.greatest(F.col(spec.target), F.lit(0)).cast("double")).alias("log_price"),
+        *[preparation.scaled(c).alias(c) for c in spec.continuous],
+        *[preparation.filled_categorical(c).alias(c) for c in spec.categorical],
+    )
+    for c in spec.categorical:
+        sales = nm.with_normal_form(sales, c, f"{c}_name")
+    found = px.price_index(sales, list(spec.continuous), [f"{c}_name" for c in spec.categorical], "month", "log_price")
+    return found.select("month.*", "n_sales", "price_index")
