@@ -67,8 +67,10 @@ def may_contain(bloom: np.ndarray, name: Column) -> Column:
     return F.arrow_udf(test, "boolean")(F.xxhash64(name))
 
 
-def judge_urls(pages: DataFrame, url_col: str, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
-    """``pages`` with the columns host, path, rule and verdict.
+def judge_urls(pages: DataFrame, url_col: str, rules: DataFrame, otherwise: str = "allow", prefix: str = "") -> DataFrame:
+    """``pages`` with the columns host, path, rule and verdict, their names after ``prefix``.
+
+    Columns of ``pages`` that have these names are replaced; a prefix keeps them.
 
     ``rules`` has the columns host, path and verdict.  A URL that no rule fits, also a
     null one or one without "://", has a null rule and the verdict ``otherwise``.  Of two
@@ -92,9 +94,8 @@ def judge_urls(pages: DataFrame, url_col: str, rules: DataFrame, otherwise: str
     hits = names.where(may_contain(bloom, F.col("name"))).join(listed, "name")
     longest = F.struct(F.length("name"), "host_length")
     verdicts = hits.groupBy("url").agg(F.max_by(F.struct("name", "v"), longest).alias("best"))
-    verdicts = verdicts.select(F.col("url").alias("_url"), "best")
-    judged = pages.join(verdicts, pages[url_col] == F.col("_url"), "left")
-    return judged.select(
-        *[pages[c] for c in pages.columns], host(pages[url_col]).alias("host"), path(pages[url_col]).alias("path"),
-        F.col("best.name").alias("rule"), F.coalesce("best.v", F.lit(otherwise)).alias("verdict"),
-    )
+    judged = pages.join(verdicts, pages[url_col] == verdicts["url"], "left")
+    best = verdicts["best"]
+    found = {"host": host(pages[url_col]), "path": path(pages[url_col]), "rule": best["name"], "verdict": F.coalesce(best["v"], F.lit(otherwise))}
+    found = {f"{prefix}{name}": column for name, column in found.items()}
+    return judged.select(*[pages[c] for c in pages.columns if c not in found], *[column.alias(name) for name, column in found.items()])
