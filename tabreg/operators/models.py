@@ -7,8 +7,8 @@ normal equations gives the minimum-norm coefficients when features are
 collinear.  Predictions are a column expression, so they stay inside
 whole-stage code generation and also work on streams.
 
-The forest is MLlib's ``RandomForestRegressor``: bootstrap samples, squared
-error (variance) splits, all features tried at every split.
+The forest has bootstrap samples, squared error splits and all features tried at
+every split; :mod:`tabreg.operators.forest` grows it from sums over binned rows.
 """
 
 from __future__ import annotations
@@ -17,12 +17,10 @@ import json
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FEATURES_VECTOR = "_features"
+from tabreg.operators.forest import Forest, grow_forest
 
 
 @dataclass
@@ -82,10 +80,6 @@ def fit_linear(train: DataFrame, features: list[str] | tuple[str, ...], target:
     return LinearFit(tuple(features), float(intercept), tuple(float(b) for b in beta), int(n))
 
 
-def assembled(df: DataFrame, features: list[str] | tuple[str, ...]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=FEATURES_VECTOR, handleInvalid="error").transform(df)
-
-
 @dataclass
 class ForestParams:
     num_trees: int = 100
@@ -93,80 +87,22 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 64
     min_instances_per_node: int = 1
-    # Histogram memory per task, allocated up front by every concurrent task;
-    # None sizes it from the executor heap and cores (see histogram_budget_mb).
-    max_memory_mb: int | None = None
-    # Rows in each training partition.  The partitions follow from the data alone, so the
-    # same rows give the same forest on any cluster; fewer rows mean more parallel tasks
-    # and more histograms to move.
-    rows_per_partition: int = 25_000
-
-
-def _megabytes(text: str | None) -> int | None:
-    if not text:
-        return None
-    text = text.strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    if text[-1] == "b":
-        text = text[:-1]
-    if text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(int(text) / (1024 * 1024))
-
-
-def histogram_budget_mb(spark: SparkSession, floor: int = 32, ceiling: int = 512) -> int:
-    """Per-task histogram memory for tree fitting: a quarter of the heap share of one task.
-
-    Every concurrently running task allocates its full budget, so the heap of
-    an executor (the driver in local mode) is divided by its task slots.  A node
-    needs features x bins x 3 doubles, so even the floor holds thousands of
-    nodes per pass; a larger budget only means fewer passes over the data.
-    """
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    heap = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory", None)) or 1024
-    slots = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    return max(floor, min(ceiling, heap // (4 * max(1, slots))))
-
-
-def fit_forest(train: DataFrame, features, target: str, key: str, params: ForestParams | None = None) -> RandomForestRegressionModel:
-    """A regression forest on bootstrap samples, all features tried per split.
-
-    Rows are repartitioned by key to a fixed count and sorted within
-    partitions first, so the same input, seed and partition count give the same
-    forest whatever the incoming layout.
-    """
-    params = params or ForestParams()
-    spark = train.sparkSession
-    parts = max(1, -(-train.count() // params.rows_per_partition))
-    data = (
-        assembled(train.select(key, *features, F.col(target).cast("double").alias("_label")), features)
-        .repartition(parts, key)
-        .sortWithinPartitions(key)
-    )
-    forest = RandomForestRegressor(
-        featuresCol=FEATURES_VECTOR,
-        labelCol="_label",
-        numTrees=params.num_trees,
-        maxDepth=params.max_depth,
-        maxBins=params.max_bins,
-        minInstancesPerNode=params.min_instances_per_node,
-        featureSubsetStrategy="all",
-        subsamplingRate=1.0,
-        bootstrap=True,
-        impurity="variance",
-        seed=params.seed,
-        maxMemoryInMB=params.max_memory_mb or histogram_budget_mb(spark),
-        cacheNodeIds=True,
+    # Rows whose samples one task draws.  The partitions follow from the data alone, so the
+    # same rows give the same forest on any cluster.
+    rows_per_partition: int = 100_000
+
+
+def fit_forest(train: DataFrame, features, target: str, key: str, params: ForestParams | None = None) -> Forest:
+    """A regression forest on bootstrap samples, all features tried per split."""
+    p = params or ForestParams()
+    return grow_forest(
+        train, list(features), target, key, p.num_trees, p.seed, p.max_depth, p.max_bins, p.min_instances_per_node, p.rows_per_partition
     )
-    return forest.fit(data)
 
 
-def forest_predictions(model: RandomForestRegressionModel, df: DataFrame, features, output: str = "prediction") -> DataFrame:
-    """``df`` with the forest's prediction; the assembled vector is dropped again."""
-    m = model.copy()
-    m.setPredictionCol(output)
-    return m.transform(assembled(df, features)).drop(FEATURES_VECTOR)
+def forest_predictions(model: Forest, df: DataFrame, features, output: str = "prediction") -> DataFrame:
+    """``df`` with the forest's prediction."""
+    return df.withColumn(output, model.prediction(features))
 
 
 def predict(model, df: DataFrame, features, output: str = "prediction") -> DataFrame:

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.numeric import clip_at_zero
+from tabreg.operators.forest import Forest
 from tabreg.operators.models import LinearFit, predict
 from tabreg.operators.prepare import PreparationModel
 from tabreg.session import table_path
@@ -32,7 +32,7 @@ class FittedRun:
         spark = self.preparation.dictionary.sparkSession
         self.preparation.save(table_path(path, "preparation"))
         self.models[LINEAR].save(table_path(path, "linear"), spark)
-        self.models[FOREST].write().overwrite().save(table_path(path, "forest"))
+        self.models[FOREST].save(table_path(path, "forest"), spark)
         spark.createDataFrame([(self.winner,)], "winner string").coalesce(1).write.mode("overwrite").parquet(table_path(path, "winner"))
 
     @classmethod
@@ -40,7 +40,7 @@ class FittedRun:
         """Read a stored run; nothing is fitted again."""
         models = {
             LINEAR: LinearFit.load(spark, table_path(path, "linear")),
-            FOREST: RandomForestRegressionModel.load(table_path(path, "forest")),
+            FOREST: Forest.load(spark, table_path(path, "forest")),
         }
         winner = spark.read.parquet(table_path(path, "winner")).first()["winner"]
         return cls(PreparationModel.load(spark, table_path(path, "preparation")), models, winner)
