@@ -29,6 +29,13 @@ def _micros(records: DataFrame, time_col: str) -> Column:
     return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
+def _row_hashes(records: DataFrame, columns: list[str]) -> list[Column]:
+    """96 bits of hashes over the values of some columns and over which of them are null, as ``_h1`` and ``_h2``."""
+    values = [F.col(f"`{c}`") for c in columns]
+    told_by = [*values, *[c.isNull() for c in values]]
+    return [F.xxhash64(*told_by).alias("_h1"), F.hash(*told_by).alias("_h2")]
+
+
 def latest_versions(
     records: DataFrame, key: str = "Id", time_col: str = "received_at", keep: list[str] | None = None
 ) -> DataFrame:
@@ -44,13 +51,13 @@ def latest_versions(
     carried through the shuffle; all columns still decide what is a tie.
     Output: ``key, hi (struct), conflict``.
     """
-    payload = [F.col(f"`{c}`") for c in records.columns if c not in (key, time_col)]
-    told_by = [*payload, *[c.isNull() for c in payload]]
-    h1, h2 = F.xxhash64(*told_by).alias("_h1"), F.hash(*told_by).alias("_h2")
-    cols = [F.col(f"`{c}`") for c in records.columns if c not in (key, time_col) and (keep is None or c in keep)]
-    hi = F.max(F.struct(F.col(time_col).alias("_t"), h1, h2, *cols))
-    lo = F.min(F.struct((-_micros(records, time_col)).alias("_t"), h1, h2))
-    state = records.groupBy(key).agg(hi.alias("hi"), lo.alias("lo"))
+    payload = [c for c in records.columns if c not in (key, time_col)]
+    kept = [F.col(f"`{c}`") for c in payload if keep is None or c in keep]
+    # Hashed before they are grouped, so that columns which are not kept are never sorted.
+    rows = records.select(key, F.col(time_col).alias("_t"), *_row_hashes(records, payload), *kept)
+    hi = F.max(F.struct("_t", "_h1", "_h2", *kept))
+    lo = F.min(F.struct((-_micros(rows, "_t")).alias("_t"), "_h1", "_h2"))
+    state = rows.groupBy(key).agg(hi.alias("hi"), lo.alias("lo"))
     same = (F.col("hi._h1") == F.col("lo._h1")) & (F.col("hi._h2") == F.col("lo._h2"))
     return state.select(key, "hi", (~same).alias("conflict"))
 

@@ -45,6 +45,12 @@ def test_reduction_carries_only_the_columns_asked_for(records):
     assert aggregated and all("Remarks, Remarks" not in line for line in aggregated)
 
 
+def test_rows_are_narrow_before_they_are_sorted(records):
+    plan = plan_of(current_sales(records, keep=["Id", "SalePrice"]))
+    ordered = [part for part in plan.split("\n\n") if ") Sort\n" in part]
+    assert ordered and all("LotArea" not in part for part in ordered)
+
+
 def test_preparation_does_not_shuffle_rows(records):
     model = fit_preparation(records.where(F.col("SalePrice").isNotNull()), SALES_SPEC)
     plan = plan_of(model.transform(records, ["Id"], on_unseen="keep"))
