@@ -78,15 +78,19 @@ def current_sales(
     return current_rows(latest_versions(records, key, time_col, keep), keep or records.columns, key, time_col)
 
 
-def conflicting_rows(records: DataFrame, state: DataFrame, key: str = "Id", time_col: str = "received_at") -> DataFrame:
-    """The distinct rows at the latest time of every key in conflict."""
-    tied = state.where("conflict").select(F.col(key), F.col("hi._t").alias(time_col))
+def tied_keys(records: DataFrame, key: str = "Id", time_col: str = "received_at") -> DataFrame:
+    """Keys in conflict with their latest time; no other column is carried along."""
+    return latest_versions(records, key, time_col, []).where("conflict").select(F.col(key), F.col("hi._t").alias(time_col))
+
+
+def conflicting_rows(records: DataFrame, tied: DataFrame, key: str = "Id", time_col: str = "received_at") -> DataFrame:
+    """The distinct rows at the latest time of every key of ``tied`` (see :func:`tied_keys`)."""
     return records.join(tied, [key, time_col], "left_semi").dropDuplicates().select(*records.columns)
 
 
 def sale_conflicts(records: DataFrame, key: str = "Id", time_col: str = "received_at") -> DataFrame:
     """Tied latest versions that keep a sale out of the current table."""
-    return conflicting_rows(records, latest_versions(records, key, time_col), key, time_col)
+    return conflicting_rows(records, tied_keys(records, key, time_col), key, time_col)
 
 
 def repeated_rows(records: DataFrame, key: str = "Id") -> DataFrame:
@@ -131,12 +135,12 @@ def sale_corrections_log(
 
     A first or last price is null when that price is null or when two distinct
     rows share that time.  ``price_changed`` counts a null price as one value.
+    Rows are told apart by 96 bits of hashes, so that only a few bytes of each are moved.
     """
     others = [c for c in records.columns if c not in (key, time_col, price_col)]
     distinct = records.select(key, time_col, price_col, *_row_hashes(records, others)).dropDuplicates()
     per_time = distinct.groupBy(key, time_col).agg(
         F.count(F.lit(1)).alias("_k"),
-    Rows are told apart by 96 bits of hashes, so that only a few bytes of each are moved.
         F.min(price_col).alias("_pmin"),
         F.max(price_col).alias("_pmax"),
         F.count(price_col).alias("_nn"),

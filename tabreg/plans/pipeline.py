@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from tabreg.operators import profile as pr
 from tabreg.operators.feature_search import comoments, forward_steps
 from tabreg.operators.models import ForestParams, LinearFit, fit_forest, fit_linear, predict
 from tabreg.operators.prepare import PreparationModel, fit_preparation
-from tabreg.operators.sales import conflicting_rows, current_rows, latest_versions, priced_sales, target_quarantine
+from tabreg.operators.sales import conflicting_rows, current_sales, priced_sales, target_quarantine, tied_keys
 from tabreg.operators.schema import choose_features, validate_sales
 from tabreg.operators.split import train_test_split
 from tabreg.plans.fitted import FittedRun
@@ -50,20 +50,20 @@ def build_current_sales(
     """Write the current sales table (and, if asked, the conflicts table) of a feed to ``out_dir``.
 
     ``keep`` names the columns of the current table (all by default); conflicts
-    always have all.  With both outputs the per-key state is computed once and kept
-    (memory, then local disk) for the two writes; a lost block is recomputed from the feed.
+    always have all.
     """
-    state = latest_versions(records, key, time_col, keep)
-    if not conflicts:
-        current = write_table(current_rows(state, keep or records.columns, key, time_col), table_path(out_dir, "current_sales"))
-        return CurrentSales(current, None)
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        current = write_table(current_rows(state, keep or records.columns, key, time_col), table_path(out_dir, "current_sales"))
-        tied = write_table(conflicting_rows(records, state, key, time_col), table_path(out_dir, "sale_conflicts"))
-    finally:
-        state.unpersist()
-    return CurrentSales(current, tied)
+    rows = current_sales(records, key, time_col, keep)
+    current = write_table(rows, table_path(out_dir, "current_sales"))
+    return CurrentSales(current, write_conflicts(records, out_dir, key, time_col) if conflicts else None)
+
+
+def write_conflicts(records: DataFrame, out_dir: str, key: str = "Id", time_col: str = "received_at") -> DataFrame:
+    """Write the conflicts table of a feed to ``out_dir``.
+
+    The keys in conflict are written first: where they are few, Spark then finds their rows without moving the feed.
+    """
+    tied = write_table(tied_keys(records, key, time_col), table_path(out_dir, "tied_keys"))
+    return write_table(conflicting_rows(records, tied, key, time_col), table_path(out_dir, "sale_conflicts"))
 
 
 @dataclass
