@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabreg.operators.sales import current_sales, sale_conflicts
 from tabreg.sources import csv_feed
 from tabreg.streaming import jobs as sj
+from tabreg.streaming import keyed_table
 from tabreg.streaming.keyed_table import KeyedTable
 
 
@@ -123,6 +124,18 @@ def test_a_batch_run_again_replaces_only_its_own_rows(spark, tmp_path):
     assert [name[:6] for name in os.listdir(tmp_path / "table" / "rows" / "batch_id=1") if name[0] not in "._"] == ["bucket"]
 
 
+def test_large_buckets_are_merged_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_TASK", 50)
+    rows = spark.range(400).select(F.col("id").alias("Id"), F.lit("2024-01-01").cast("timestamp_ntz").alias("received_at"), F.col("id").alias("v"))
+    table = KeyedTable(spark, str(tmp_path / "table"), rows.schema, buckets=2)
+    table.create()
+    table.merge(rows, 0)
+    table.merge(rows.withColumn("v", F.col("v") + F.col("Id") % 2), 1)
+    assert len(list((tmp_path / "table/rows/batch_id=1/bucket=0").glob("*.parquet"))) > 1
+    assert sorted(table.current().collect()) == sorted(rows.where("Id % 2 = 0").collect())
+    assert table.conflicts().count() == 400
+
+
 def test_null_profile_stream_counts_each_row_once(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     df = spark.createDataFrame([(1, None), (2, "a"), (3, None), (4, "")], "Id long, s string")
