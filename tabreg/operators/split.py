@@ -3,8 +3,8 @@
 Rows are ordered by ``(md5('<seed>:<key>'), key)``; the ``ceil(test_size * n)``
 smallest pairs are the test rows.  Rather than a global window (one task for
 the whole table), the cut is found by counting rows per hash range: each pass
-is a small grouped count over buckets of the 60-bit hash prefix, narrowing to
-the bucket that holds the cut, until that bucket is small enough to collect.
+is a small grouped count by the next few hex digits of the hash, narrowing to
+the digits that the cut begins with, until so few rows begin with them that they can be collected.
 The split is then a per-row comparison with the cut, independent of
 partitioning and row order.
 """
@@ -17,9 +17,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 12
+#: Hex digits of the hash that each pass counts rows by.
+DIGITS = 3
 COLLECT_LIMIT = 200_000
-HASH_BITS = 60
+HASH_DIGITS = 32
 
 
 def split_hash(key: str, seed: int) -> Column:
@@ -27,10 +28,6 @@ def split_hash(key: str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
-def _prefix(h: Column) -> Column:
-    return F.conv(F.substring(h, 1, HASH_BITS // 4), 16, 10).cast("long")
-
-
 def held_out_rows(n: int, test_size: float) -> int:
     """``ceil(test_size * n)`` computed exactly (0.2 * 15 is 3, not 4)."""
     return math.ceil(Fraction(str(test_size)) * n)
@@ -40,33 +37,21 @@ def split_cut(df: DataFrame, key: str, k: int, seed: int = 42):
     """The ``k``-th smallest ``(hash, key)`` pair (1-based), or None when ``k == 0``."""
     if k <= 0:
         return None
-    keyed = df.select(F.col(key).alias("_key"), split_hash(key, seed).alias("_h")).withColumn("_p", _prefix(F.col("_h")))
-    lo, hi, below, rank = 0, (1 << HASH_BITS) - 1, 0, k - 1
+    keyed = df.select(F.col(key).alias("_key"), split_hash(key, seed).alias("_h"))
+    start, below, rank = "", 0, k - 1
     while True:
-        span = hi - lo + 1
-        shift = max(0, span.bit_length() - BUCKET_BITS)
-        inside = keyed.where((F.col("_p") >= F.lit(lo)) & (F.col("_p") <= F.lit(hi)))
-        hist = sorted(
-            (r["b"], r["n"])
-            for r in inside.groupBy(F.shiftright(F.col("_p") - F.lit(lo), shift).alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        for b, n in hist:
+        inside = keyed.where(F.col("_h").startswith(start))
+        digits = F.substring("_h", len(start) + 1, DIGITS).alias("b")
+        for b, n in sorted(tuple(r) for r in inside.groupBy(digits).agg(F.count(F.lit(1)).alias("n")).collect()):
             if rank < below + n:
-                lo, hi = lo + (b << shift), min(hi, lo + ((b + 1) << shift) - 1)
+                start += b
                 break
             below += n
         else:
             raise ValueError(f"asked for {k} rows of a smaller table")
-        if n <= COLLECT_LIMIT or shift == 0:
-            rows = (
-                keyed.where((F.col("_p") >= F.lit(lo)) & (F.col("_p") <= F.lit(hi)))
-                .select("_h", "_key")
-                .collect()
-            )
-            ordered = sorted((r["_h"], r["_key"]) for r in rows)
-            return ordered[rank - below]
+        if n <= COLLECT_LIMIT or len(start) == HASH_DIGITS:
+            rows = keyed.where(F.col("_h").startswith(start)).collect()
+            return sorted((r["_h"], r["_key"]) for r in rows)[rank - below]
 
 
 def train_test_split(df: DataFrame, key: str = "Id", test_size: float = 0.2, seed: int = 42, n: int | None = None) -> DataFrame:

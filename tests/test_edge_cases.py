@@ -14,6 +14,7 @@ from tabreg.operators import profile as pr
 from tabreg.operators import schema as sc
 from tabreg.operators.models import fit_linear
 from tabreg.operators.prepare import fit_preparation
+from tabreg.operators import split
 from tabreg.operators.split import held_out_rows, train_test_split
 from tabreg.spec import FOREST, LINEAR, FeatureSpec
 
@@ -83,6 +84,14 @@ def test_split_size_is_exact_and_independent_of_partitioning(spark):
     assert a.where("not is_test").count() == 800
 
 
+def test_cut_is_found_digit_by_digit(spark, monkeypatch):
+    monkeypatch.setattr(split, "COLLECT_LIMIT", 1)
+    monkeypatch.setattr(split, "DIGITS", 1)
+    df = spark.range(300)
+    ordered = sorted(tuple(r) for r in df.select(split.split_hash("id", 42), "id").collect())
+    assert [split.split_cut(df, "id", k) for k in (1, 60, 300)] == [ordered[k - 1] for k in (1, 60, 300)]
+
+
 def test_held_out_rows_is_exact():
     assert held_out_rows(15, 0.2) == 3
     assert held_out_rows(1001, 0.2) == 201
