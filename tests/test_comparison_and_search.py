@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from test_plans import plan_of
 from tabreg.functions.quantiles import grouped_quantiles
 from tabreg.operators import evaluate as ev
+from tabreg.operators import comparables
 from tabreg.operators.comparables import nearest_rows
 from tabreg.operators.feature_search import comoments, forward_steps
 from tabreg.operators.names import harmonise_names
@@ -39,6 +40,20 @@ def test_nearest_rows_equal_comparing_all(spark):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_many_queries_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(comparables, "QUERIES_PER_TASK", 100)
+    rows = spark.range(50).select("id", F.lit("a").alias("g"), (F.col("id") % 7).alias("x"), (F.col("id") % 5).alias("y"))
+    queries = spark.range(2_000).select(F.col("id").alias("q"), F.lit("a").alias("g"), (F.col("id") % 9).alias("x"), F.lit(1).alias("y"))
+    found = nearest_rows(rows, queries, "q", ["g"], ("x", "y"), 3, [F.asc("id")])
+    assert found.count() == 6_000
+    assert found.select(F.spark_partition_id()).distinct().count() == 20
+
+
+def test_tiles_beyond_a_known_reach_are_dropped(spark):
+    tiles = spark.createDataFrame([(1, 0.0, 0.0, 3.0, t, 0, 1) for t in (0, 1, 2)], "_query int, _x double, _y double, _reach double, _tx int, _ty int, _n int")
+    assert sorted(r["_tx"] for r in comparables._near(tiles, 5, 2).collect()) == [0, 1]
+
+
 def test_group_quantiles_equal_numpy(spark, monkeypatch):
     monkeypatch.setattr("tabreg.functions.quantiles.PAIRS_PER_TASK", 50)
     rng = np.random.default_rng(8)
