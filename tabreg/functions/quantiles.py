@@ -59,13 +59,14 @@ def order_statistics(
     """Value at each 0-based rank among the sorted non-null values of each column.
 
     ``wanted`` maps a column to the ranks wanted in it.  Returns
-    ``{(column, rank): value}``.
+    ``{(column, rank): value}``.  However many ranks are wanted, a pass brings about ``buckets`` counts
+    per column or ``collect_limit`` values to the driver, and compares a value only with ranges near it.
     """
     columns = list(wanted)
     if stats is None:
         stats = column_stats(df, columns)
     spark = df.sparkSession
-    stacked = stacked_values(df, columns)
+    stacked = _with_cells(stacked_values(df, columns), [stats[c] for c in columns], buckets)
 
     # One target per (column, rank): current value range and rows below it.
     targets = []
@@ -74,7 +75,7 @@ def order_statistics(
         for r in sorted(set(wanted[c])):
             if not 0 <= r < st.count:
                 raise ValueError(f"rank {r} outside the {st.count} values of {c}")
-            targets.append({"col": c, "cid": cid, "rank": r, "lo": st.minimum, "hi": st.maximum, "below": 0})
+            targets.append({"col": c, "cid": cid, "rank": r, "lo": st.minimum, "hi": st.maximum, "below": 0, "cell": None})
     result: dict[tuple[str, int], float] = {}
 
     def settle():
@@ -92,13 +93,11 @@ def order_statistics(
                 targets.remove(t)
             continue
         ranges, numbers = _ranges(spark, targets)
-        inside = stacked.join(F.broadcast(ranges), "cid").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        bucket = F.least(
-            F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(buckets)).cast("int"),
-            F.lit(buckets - 1),
-        )
+        n_ranges = max(numbers) + 1
+        parts = buckets if targets[0]["cell"] is None else max(2, buckets * len(columns) // n_ranges)
         hist = (
-            inside.groupBy("tid", bucket.alias("b"))
+            _inside(stacked, ranges, targets)
+            .groupBy("tid", _bucket(F.col("lo"), F.col("hi"), parts).alias("b"))
             .agg(F.count("*").alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
             .collect()
         )
@@ -111,7 +110,8 @@ def order_statistics(
             for row in rows:
                 if t["rank"] < below + row["n"]:
                     t["lo"], t["hi"], t["below"] = row["bmin"], row["bmax"], below
-                    if row["bmin"] != row["bmax"] and row["n"] <= collect_limit:
+                    t["cell"] = row["b"] if t["cell"] is None else t["cell"]
+                    if row["bmin"] != row["bmax"] and row["n"] <= max(1, collect_limit // len(targets)):
                         t["collect"] = True
                     break
                 below += row["n"]
@@ -121,21 +121,39 @@ def order_statistics(
     return result
 
 
+def _bucket(lo: Column, hi: Column, buckets: int) -> Column:
+    """The bucket of ``v`` among so many of equal width between two values."""
+    place = F.floor((F.col("v") - lo) / (hi - lo) * F.lit(buckets)).cast("int")
+    return F.least(place, F.lit(buckets - 1))
+
+
+def _with_cells(stacked: DataFrame, stats: list[ColumnStats], buckets: int) -> DataFrame:
+    """Adds ``cell``: the bucket of each value in the first pass, by which later passes find the ranges near it."""
+    cell = F.lit(None).cast("int")
+    for cid, st in enumerate(stats):
+        if st.minimum != st.maximum:
+            cell = F.when(F.col("cid") == cid, _bucket(F.lit(st.minimum), F.lit(st.maximum), buckets)).otherwise(cell)
+    return stacked.withColumn("cell", cell)
+
+
 def _ranges(spark, targets: list[dict]) -> tuple[DataFrame, list[int]]:
     """The value ranges to look into, each once however many ranks lie in it, and the range of each target."""
     numbers: dict[tuple, int] = {}
-    of_target = [numbers.setdefault((t["cid"], float(t["lo"]), float(t["hi"])), len(numbers)) for t in targets]
-    return spark.createDataFrame([(i, *r) for r, i in numbers.items()], "tid int, cid int, lo double, hi double"), of_target
+    of_target = [numbers.setdefault((t["cid"], t["cell"], float(t["lo"]), float(t["hi"])), len(numbers)) for t in targets]
+    return spark.createDataFrame([(i, *r) for r, i in numbers.items()], "tid int, cid int, cell int, lo double, hi double"), of_target
+
+
+def _inside(stacked: DataFrame, ranges: DataFrame, targets: list[dict]) -> DataFrame:
+    """The values inside each range.  In the first pass a range is a whole column."""
+    if targets[0]["cell"] is None:
+        return stacked.drop("cell").join(F.broadcast(ranges.drop("cell")), "cid")
+    near = stacked.join(F.broadcast(ranges), ["cid", "cell"])
+    return near.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
 
 
 def _collect_exact(spark, stacked: DataFrame, targets: list[dict], result: dict) -> None:
     ranges, numbers = _ranges(spark, targets)
-    rows = (
-        stacked.join(F.broadcast(ranges), "cid")
-        .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .select("tid", "v")
-        .collect()
-    )
+    rows = _inside(stacked, ranges, targets).select("tid", "v").collect()
     values: dict[int, list[float]] = {}
     for row in rows:
         values.setdefault(row["tid"], []).append(row["v"])

@@ -241,6 +241,22 @@ def test_order_statistics_narrow_past_a_bucket(spark):
     assert np.allclose(q, np.quantile(values, [0.25, 0.5, 0.75]))
 
 
+def test_many_order_statistics_bring_few_rows_to_the_driver(spark, monkeypatch):
+    df = spark.range(40_000).select((F.col("id") * F.col("id")).cast("double").alias("x"))
+    collected, collect = [], type(df).collect
+
+    def counted(self):
+        rows = collect(self)
+        collected.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(df), "collect", counted)
+    ranks = [40_000 * i // 64 for i in range(64)]
+    got = order_statistics(df, {"x": ranks}, buckets=256, collect_limit=1000)
+    assert [got["x", r] for r in ranks] == [float(r * r) for r in ranks]
+    assert max(collected) <= 1000
+
+
 def test_current_sales_rules(spark):
     from tabreg.operators.sales import current_sales, sale_conflicts
 
