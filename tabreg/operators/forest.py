@@ -56,15 +56,18 @@ class Forest:
         @F.pandas_udf("double")
         def predicted(*columns: pd.Series) -> pd.Series:
             x = _known(np.stack([c.to_numpy("float64", na_value=np.nan) for c in columns]))
-            rows, total = np.arange(x.shape[1]), np.zeros(x.shape[1])
+            n, values = x.shape[1], x.ravel()
+            rows, total = np.arange(n), np.zeros(n)
             for tree in trees:
-                node = np.zeros(len(rows), "int32")
+                # ``take`` on flat arrays is faster than indexing by feature and row.
+                node, start = np.zeros(n, "int64"), tree["feature"].astype("int64") * n
                 while True:
-                    after = tree["below"][node] + (x[tree["feature"][node], rows] > tree["threshold"][node])
+                    value = values.take(start.take(node) + rows)
+                    after = tree["below"].take(node) + (value > tree["threshold"].take(node))
                     if (after == node).all():
                         break
                     node = after
-                total += tree["value"][node]
+                total += tree["value"].take(node)
             return pd.Series(np.clip(total / len(trees), low, high))
 
         return predicted(*[F.col(c).cast("double") for c in features])
