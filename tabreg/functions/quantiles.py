@@ -19,6 +19,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabreg.session import checkpoint_root, small_table
+
 BUCKETS = 4096
 COLLECT_LIMIT = 200_000
 
@@ -140,7 +142,7 @@ def _ranges(spark, targets: list[dict]) -> tuple[DataFrame, list[int]]:
     """The value ranges to look into, each once however many ranks lie in it, and the range of each target."""
     numbers: dict[tuple, int] = {}
     of_target = [numbers.setdefault((t["cid"], t["cell"], float(t["lo"]), float(t["hi"])), len(numbers)) for t in targets]
-    return spark.createDataFrame([(i, *r) for r, i in numbers.items()], "tid int, cid int, cell int, lo double, hi double"), of_target
+    return small_table(spark, [(i, *r) for r, i in numbers.items()], "tid int, cid int, cell int, lo double, hi double"), of_target
 
 
 def _inside(stacked: DataFrame, ranges: DataFrame, targets: list[dict]) -> DataFrame:
@@ -237,8 +239,6 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, probs: list[float])
     pairs covering the ranks around it.  Null and NaN values don't count; a null group is a
     group.  Output: ``group, quantiles`` (an array in the order of ``probs``).
     """
-    from tabreg.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     v = F.col(f"`{value}`").cast("double")
     counts = (

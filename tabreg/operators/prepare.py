@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.quantiles import column_stats, exact_medians
 from tabreg.operators.profile import stacked_text
-from tabreg.session import checkpoint_root, new_work_dir, write_table
+from tabreg.session import checkpoint_root, new_work_dir, small_table, write_table
 from tabreg.spec import FeatureSpec
 
 # Dictionary entries that one task numbers.
@@ -199,13 +199,16 @@ class PreparationModel:
 def _number_values(values: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Codes 0.. per column in code-point order of ``value``; adds ``code`` and ``n_classes``.
 
-    Values are range-partitioned on (column, value); each partition numbers its
+    Few values are numbered at once.  Many are range-partitioned on (column, value); each partition numbers its
     sorted rows locally and adds the count of the column's values in earlier
     partitions, so no task ever holds a whole large column.
     """
     spark = values.sparkSession
-    n_classes = spark.createDataFrame(list(sizes.items()), "column string, n_classes bigint")
+    n_classes = small_table(spark, list(sizes.items()), "column string, n_classes bigint")
     parts = max(1, sum(sizes.values()) // ENTRIES_PER_TASK)
+    if parts == 1:
+        code = (F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1).cast("bigint")
+        return values.withColumn("code", code).join(F.broadcast(n_classes), "column").select("column", "value", "code", "n_classes")
     with_pid = values.repartitionByRange(parts, "column", "value").checkpoint().withColumn("_pid", F.spark_partition_id())
     counts = with_pid.groupBy("_pid", "column").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy("column").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -275,7 +275,7 @@ def yearly_backtest(
     spec: FeatureSpec = SALES_SPEC,
     year: str = "YrSold",
     forest_params: ForestParams | None = None,
-    side_by_side: int = 4,
+    side_by_side: int = 10,
 ) -> DataFrame:
     """How well models that know only earlier years would have priced each year's sales.
 
@@ -293,15 +293,17 @@ def yearly_backtest(
         columns = [spec.key, spec.target]
         train = write_table(preparation.transform(earlier, columns), table_path(out_dir, f"{tested}/train"))
         test, unseen = preparation.transform(priced.where(F.col(year) == tested), columns, on_unseen="quarantine")
-        predictions = ev.predict_clipped(fit_models(train, spec, forest_params), test, spec.matrix, spec.key, spec.target)
+        models = fit_models(train, spec, forest_params)
+        predictions = ev.predict_clipped(models, test, spec.matrix, spec.key, spec.target)
         predictions = write_table(predictions, table_path(out_dir, f"{tested}/predictions"))
         scores = {r["model"]: r for r in predictions.groupBy("model").agg(F.count(F.lit(1)).alias("n"), ev.rmsle_expr(places=None).alias("rmsle")).collect()}
         n_test = scores[LINEAR]["n"] if scores else 0
-        return tested, train.count(), n_test, unseen.count(), *[scores[m]["rmsle"] if scores else None for m in (LINEAR, FOREST)]
+        return tested, models[LINEAR].n_rows, n_test, unseen.count(), *[scores[m]["rmsle"] if scores else None for m in (LINEAR, FOREST)]
 
+    # The last years have most to learn from, so they start first.
     with ThreadPoolExecutor(side_by_side) as pool:
-        rows = list(pool.map(inheritable_thread_target(spark)(score), years[1:]))
-    return spark.createDataFrame(rows, _BACKTEST)
+        rows = list(pool.map(inheritable_thread_target(spark)(score), years[:0:-1]))
+    return spark.createDataFrame(rows[::-1], _BACKTEST)
 
 
 def price_listing_ranges(run: PriceRun, listings: DataFrame, share: float = 0.9) -> DataFrame:

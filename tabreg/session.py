@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,3 +57,13 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> Data
     out = df if partitions is None else df.repartition(partitions)
     out.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few rows that becomes part of the plan.
+
+    From a plain list Spark would start Python tasks to read the rows, which costs more than most joins with them.
+    """
+    names = [column.split()[0] for column in schema.split(",")]
+    columns = zip(*rows) if rows else [()] * len(names)
+    return spark.createDataFrame(pa.table({name: pa.array(values) for name, values in zip(names, columns)}), schema)

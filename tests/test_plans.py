@@ -6,10 +6,12 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from tabreg.functions import quantiles as qt
 from tabreg.operators import profile as pr
 from tabreg.operators.prepare import fit_preparation
 from tabreg.operators.sales import current_sales, repeated_rows, sale_corrections_log
 from tabreg.operators.split import train_test_split
+from tabreg.session import small_table
 from tabreg.sources.tables import sale_records
 from tabreg.spec import SALES_SPEC
 
@@ -77,3 +79,11 @@ def test_profiles_prune_columns_and_limit_windows(records):
     plan = plan_of(pr.histogram(records.select("GrLivArea"), ["GrLivArea"]))
     _no_python(plan)
     assert "ReadSchema: struct<GrLivArea:bigint>" in plan
+
+
+def test_small_tables_are_part_of_the_plan(spark):
+    table = small_table(spark, [(1, None, "a"), (2, 0.5, None)], "n int, x double, name string")
+    assert [tuple(r) for r in table.collect()] == [(1, None, "a"), (2, 0.5, None)]
+    assert small_table(spark, [], "n int, name string").count() == 0
+    ranges, _ = qt._ranges(spark, [{"cid": 0, "cell": None, "lo": 1.0, "hi": 2.0}])
+    assert "LocalTableScan" in plan_of(ranges) and "ExistingRDD" not in plan_of(ranges)
