@@ -23,11 +23,51 @@ from tabreg.functions.quantiles import order_statistics, stacked_values
 
 #: Rows whose samples are drawn at a time.
 CHUNK = 100_000
+#: Cells whose predictions a task remembers (16 bytes each).
+MOST_KNOWN = 1_000_000
 
 _CELLS = "tree int, place long, cells binary, weights binary, sums binary"
 _TREE = "tree int, feature array<int>, threshold array<double>, below array<int>, value array<double>, gains array<double>"
 
 
+def _mean_of_trees(trees: list[dict[str, np.ndarray]], x: np.ndarray, low: float, high: float) -> np.ndarray:
+    """The mean prediction for each column of ``x``, which holds a line per feature."""
+    n, values = x.shape[1], x.ravel()
+    rows, total = np.arange(n), np.zeros(n)
+    for tree in trees:
+        # ``take`` on flat arrays is faster than indexing by feature and row.
+        node, start = np.zeros(n, "int64"), tree["feature"].astype("int64") * n
+        while True:
+            value = values.take(start.take(node) + rows)
+            after = tree["below"].take(node) + (value > tree["threshold"].take(node))
+            if (after == node).all():
+                break
+            node = after
+        total += tree["value"].take(node)
+    return np.clip(total / len(trees), low, high)
+
+
+def predictions(trees: list[dict[str, np.ndarray]], low: float, high: float, batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    """Mean predictions of batches of feature columns; rows that no tree can tell apart go through the trees once."""
+    limits = [np.unique(np.concatenate([t["threshold"][(t["feature"] == f) & np.isfinite(t["threshold"])] for t in trees])) for f in range(len(trees[0]["gains"]))]
+    steps = [math.prod(len(t) + 1 for t in limits[:f]) for f in range(len(limits) + 1)]
+    known, means = np.empty(0, "int64"), np.empty(0)
+    for columns in batches:
+        x = _known(np.stack([c.to_numpy("float64", na_value=np.nan) for c in columns]))
+        if steps[-1] >= 2**63:  # Too many cells to number them.
+            yield pd.Series(_mean_of_trees(trees, x, low, high))
+            continue
+        numbers = sum(np.searchsorted(t, v) * step for t, v, step in zip(limits, x, steps))
+        cells, first, of_row = np.unique(numbers, return_index=True, return_inverse=True)
+        new = ~np.isin(cells, known)
+        at, mean = np.searchsorted(known, cells), np.empty(len(cells))
+        mean[~new] = means[at[~new]]
+        mean[new] = _mean_of_trees(trees, x[:, first[new]], low, high)
+        if len(known) < MOST_KNOWN:
+            known, means = np.insert(known, at[new], cells[new]), np.insert(means, at[new], mean[new])
+        yield pd.Series(mean[of_row])
+
+
 @dataclass
 class Forest:
     """Trees as arrays by node: values up to ``threshold`` go to node ``below``, others to the next one.
@@ -54,21 +94,9 @@ class Forest:
         trees, low, high = self.trees, self.low, self.high
 
         @F.pandas_udf("double")
-        def predicted(*columns: pd.Series) -> pd.Series:
-            x = _known(np.stack([c.to_numpy("float64", na_value=np.nan) for c in columns]))
-            n, values = x.shape[1], x.ravel()
-            rows, total = np.arange(n), np.zeros(n)
-            for tree in trees:
-                # ``take`` on flat arrays is faster than indexing by feature and row.
-                node, start = np.zeros(n, "int64"), tree["feature"].astype("int64") * n
-                while True:
-                    value = values.take(start.take(node) + rows)
-                    after = tree["below"].take(node) + (value > tree["threshold"].take(node))
-                    if (after == node).all():
-                        break
-                    node = after
-                total += tree["value"].take(node)
-            return pd.Series(np.clip(total / len(trees), low, high))
+        def predicted(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            # Spark hands over a single column by itself.
+            return predictions(trees, low, high, (b if isinstance(b, tuple) else (b,) for b in batches))
 
         return predicted(*[F.col(c).cast("double") for c in features])
 
@@ -252,5 +280,5 @@ def grow_forest(
 
     binned = rows.mapInArrow(cut, "cell binary, draw long, label double")
     binned = binned.repartition(max(1, -(-n_rows // rows_per_partition)), "cell").sortWithinPartitions("cell", "draw", "label")
-    grown = sampled_cells(binned, width, trees).repartition(trees, "tree").groupBy("tree").applyInArrow(grow, _TREE)
+    grown = sampled_cells(binned, width, trees).repartition("tree").groupBy("tree").applyInArrow(grow, _TREE)
     return Forest([_arrays(r) for r in sorted(grown.collect(), key=lambda r: r["tree"])], low, high)

@@ -1,8 +1,10 @@
 """The forest's trees: best splits, bootstrap samples and cells that don't grow in number with the rows."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from tabreg.operators import forest as fo
 from tabreg.operators.forest import grow_forest, grow_tree, sampled_cells
 
 
@@ -45,3 +47,16 @@ def test_many_values_and_constant_labels(spark):
     flat = grow_forest(df, ["x"], "same", "id", 3, 42, 10, 64, 1, 100_000)
     assert all(len(t["value"]) == 1 for t in flat.trees)
     assert {r[0] for r in df.select(flat.prediction(["x"])).collect()} == {0.1}
+
+
+def test_rows_with_equal_bins_go_through_the_trees_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    cells = rng.integers(0, 8, (2, 500))
+    trees = [grow_tree(cells.astype("uint8"), np.ones(500), rng.normal(size=500) + cells[0], [np.arange(7) + 0.5] * 2, 5, 1) for _ in range(3)]
+    x, asked, mean = rng.uniform(-1, 9, (2, 6000)), [], fo._mean_of_trees
+    expected = mean(trees, x, -9.0, 9.0)
+    monkeypatch.setattr(fo, "_mean_of_trees", lambda trees, x, low, high: asked.append(x.shape[1]) or mean(trees, x, low, high))
+    batches = [tuple(pd.Series(v) for v in part) for part in np.split(x, 6, axis=1)]
+    found = np.concatenate(list(fo.predictions(trees, -9.0, 9.0, iter(batches))))
+    assert (found == expected).all()
+    assert sum(asked) <= 64
